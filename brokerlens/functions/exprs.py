@@ -98,7 +98,8 @@ def growth_pct(cur: str | Column, base: str | Column, scale: int = 1) -> Column:
 
 def month_label(c: str | Column) -> Column:
     """pt-BR abbreviation of a date's month, such as ``abr``."""
-    return F.element_at(F.array(*[F.lit(m) for m in PT_BR_MONTHS]), F.month(col(c)))
+    c = col(c)
+    return F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in PT_BR_MONTHS]), F.month(c)))
 
 
 def first_name(c: str | Column) -> Column:
