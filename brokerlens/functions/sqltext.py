@@ -8,13 +8,13 @@ that every reference query applies it the same way.
 from __future__ import annotations
 
 
-def ratio_sql(n: str, d: str, scale: int, factor: int = 1) -> str:
+def ratio_sql(n: str, d: str, scale: int, factor: int = 1, in_scale: int = 2) -> str:
     """DuckDB text of ``round(n / d * factor, scale)`` half away from zero, exact.
 
-    NULL when ``d`` is 0 or NULL; operands carry at most 2 decimals.
+    NULL when ``d`` is 0 or NULL; operands carry at most ``in_scale`` decimals.
     """
-    ni = f"CAST(({n}) * 100 AS HUGEINT)"
-    di = f"CAST(({d}) * 100 AS HUGEINT)"
+    ni = f"CAST(({n}) * {10**in_scale} AS HUGEINT)"
+    di = f"CAST(({d}) * {10**in_scale} AS HUGEINT)"
     f = factor * 10**scale
     q = f"((2 * abs({ni}) * {f} + abs({di})) // (2 * abs({di})))"
     signed = f"(CASE WHEN ({ni} < 0) <> ({di} < 0) THEN -{q} ELSE {q} END)"
