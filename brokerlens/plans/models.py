@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from brokerlens import defaults
 from brokerlens.functions.exprs import norm_key
-from brokerlens.operators.relational import pick_least
 from brokerlens.sources.tables import Tables
 
 TRAINING_MONTHS = 12
@@ -38,10 +37,9 @@ def _month_index(c: str) -> F.Column:
 
 
 def monthly_territory_renewals(renewals_monthly: DataFrame, hierarchy_history: DataFrame) -> DataFrame:
-    """Renewal sums per month and territory; a row's territory is its broker's snapshot of that month."""
-    snap = pick_least(
-        hierarchy_history.select(F.col("snapshot_month").alias("ref_month"), "broker_id", "territory_code"),
-        ["ref_month", "broker_id"], ["territory_code"])
+    """Renewal sums per month and territory; a row's territory is its broker's lowest one that month."""
+    snap = hierarchy_history.groupBy(F.col("snapshot_month").alias("ref_month"), "broker_id").agg(
+        F.min("territory_code").alias("territory_code"))
     rows = renewals_monthly.select("ref_month", "broker_id", "policies_expected", "policies_offered",
                                    "policies_renewed", "premium_portfolio_renewed")
     j = rows.join(snap, ["ref_month", "broker_id"], "left")
