@@ -276,3 +276,11 @@ SELECT NULL, true, count(*), sum(flag_below_target), sum(flag_declining),
     sum(flag_below_target_ytd), sum(flag_declining_ytd)
 FROM s
 """
+
+# Scorecard of every month at once, each month run as of its own first day.
+SCORECARD_HISTORY_SQL = (
+    PORTFOLIO_SCORECARD_SQL
+    .replace("    WHERE ref_month = DATE '{month}'\n", "")
+    .replace(f"SELECT {_DIMS_SQL},\n        {_SUMS_SQL}", f"SELECT ref_month, {_DIMS_SQL},\n        {_SUMS_SQL}")
+    .replace("DATE '{month}' AS ref_month, DATE '{as_of}' AS as_of_date", "ref_month, ref_month AS as_of_date")
+)
