@@ -98,26 +98,39 @@ def current_broker_hierarchy(hierarchy_history: DataFrame, month: dt.date) -> Da
     return pick_least(cur, ["broker_id"], ["advisor_code", "branch_code", "territory_code"])
 
 
+def broker_hierarchy(t: Tables, month: dt.date) -> DataFrame:
+    """``current_broker_hierarchy`` built once per run and shared by every step."""
+    return t.shared(("broker_hierarchy", month), lambda: current_broker_hierarchy(t.hierarchy_history, month))
+
+
+def premium_month(t: Tables, month: dt.date) -> DataFrame:
+    """Month ``month`` of the premium fact with its line and sector keys, shared by every step."""
+    return t.shared(("premium_month", month),
+                    lambda: keyed(t.premium_monthly).where(F.col("ref_month") == F.lit(month)))
+
+
+def current_brokers(t: Tables, month: dt.date) -> DataFrame:
+    """Distinct broker ids of the current hierarchy, shared by every step."""
+    return t.shared(("current_brokers", month),
+                    lambda: current_hierarchy(t.hierarchy_history, month).select("broker_id").distinct())
+
+
 # ----------------------------------------------------------------- key discovery
 
 
 def missing_premium_keys(t: Tables, as_of: dt.date) -> DataFrame:
     m = as_of.replace(day=1)
-    jan_ly = dt.date(m.year - 1, 1, 1)
-    prem = keyed(t.premium_monthly)
-    earlier_premium = prem.where(F.col("ref_month").between(F.lit(jan_ly), F.lit(add_months(m, -1))))
+    this_month = premium_month(t, m)
     budget = (
         t.budget_monthly.where((F.col("budget_month") == F.lit(m)) & (norm_key("unit_name") == AUTO))
         .select("broker_id", norm_key("unit_name").alias("line_key"), norm_key("sector_name").alias("sector_key"))
     )
-    quotes = keyed(t.quotes_monthly).where(F.col("ref_month").between(F.lit(jan_ly), F.lit(m)))
-    renewals = keyed(t.renewals_monthly).where(F.col("ref_month").between(F.lit(jan_ly), F.lit(m)))
-    this_month = prem.where(F.col("ref_month") == F.lit(m))
-    brokers = current_hierarchy(t.hierarchy_history, m).select("broker_id")
+    brokers = current_brokers(t, m)
     unknown = not_in_subquery(brokers, this_month.select("broker_id"), "broker_id").select(
         "broker_id", F.lit(AUTO).alias("line_key"), F.lit(UNKNOWN_SECTOR).alias("sector_key"))
     known = union_distinct(
-        earlier_premium.select(*KEY), budget, quotes.select(*KEY), renewals.select(*KEY), unknown)
+        premium_history(t, as_of).select(*KEY), budget, quote_history(t, as_of).select(*KEY),
+        renewal_history(t, as_of).select(*KEY), unknown)
     return except_distinct(known, this_month.select(*KEY))
 
 
@@ -128,9 +141,8 @@ def attainment_spine(t: Tables, as_of: dt.date) -> DataFrame:
     """This month's premium rows plus zero rows for missing keys (current attributes)."""
     m = as_of.replace(day=1)
     measures = PREMIUM_MEASURES + PROJECTIONS
-    prem = keyed(t.premium_monthly).where(F.col("ref_month") == F.lit(m)).select(
-        *KEY, *HIERARCHY_ATTRS, *SERVICE, *measures)
-    cur = current_broker_hierarchy(t.hierarchy_history, m)
+    prem = premium_month(t, m).select(*KEY, *HIERARCHY_ATTRS, *SERVICE, *measures)
+    cur = broker_hierarchy(t, m)
     zeros = missing_premium_keys(t, as_of).join(cur, "broker_id", "left").select(
         *KEY, *HIERARCHY_ATTRS,
         F.lit(None).cast("int").alias("service_type_id"), F.lit(None).cast("string").alias("service_type_name"),
@@ -151,7 +163,8 @@ def backfill_hierarchy(rows: DataFrame, hierarchy_history: DataFrame, as_of: dt.
     Pass 1 uses the broker's newest snapshot from January of the run year to
     the run month; a broker with none there gets all 16 attributes NULL.
     Pass 2, for rows still without territory, uses the broker's newest
-    snapshot of any date.  Only the rows that need it enter the joins.
+    snapshot of any date.  The per-broker snapshot picks are one row per
+    broker, so the joins never multiply rows.
     """
     m = as_of.replace(day=1)
     snaps = hierarchy_history.select("snapshot_month", "broker_id", *HIERARCHY_ATTRS)
@@ -161,13 +174,13 @@ def backfill_hierarchy(rows: DataFrame, hierarchy_history: DataFrame, as_of: dt.
         ["broker_id"], order).select("broker_id", _attr_struct().alias("_p1"))
     pass2 = pick_greatest(snaps, ["broker_id"], order).select("broker_id", _attr_struct().alias("_p2"))
     cols = rows.columns
-    ok = rows.where(F.col("territory_code").isNotNull())
-    need = rows.where(F.col("territory_code").isNull())
-    fixed = need.join(pass1, "broker_id", "left").join(pass2, "broker_id", "left")
+    fixed = rows.join(pass1, "broker_id", "left").join(pass2, "broker_id", "left")
     after1 = F.col("_p1")  # NULL struct when no snapshot this year: every attribute NULL
-    chosen = F.when(after1.getField("territory_code").isNull(), F.col("_p2")).otherwise(after1)
-    repaired = fixed.select(*[chosen.getField(c).alias(c) if c in HIERARCHY_ATTRS else F.col(c) for c in cols])
-    return ok.unionByName(repaired)
+    snapshot = F.when(after1.getField("territory_code").isNull(), F.col("_p2")).otherwise(after1)
+    chosen = F.when(F.col("territory_code").isNull(), snapshot)
+    return fixed.select(*[
+        F.when(F.col("territory_code").isNull(), chosen.getField(c)).otherwise(F.col(c)).alias(c)
+        if c in HIERARCHY_ATTRS else F.col(c) for c in cols])
 
 
 def advisor_service_type(app_users: DataFrame) -> DataFrame:
@@ -195,28 +208,77 @@ def fill_service_type(rows: DataFrame, app_users: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- period measures
 
 
-def _period_sums(df: DataFrame, measures: dict[str, str], periods: dict, suffix) -> DataFrame:
+def _period_sums(df: DataFrame, measures: dict[str, str], periods: dict, suffix,
+                 scan: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Per key, conditional sums of ``measures`` for each period, in one scan.
+
+    The scan covers ``scan`` when given (a wider range, so the same aggregate
+    also yields every key seen in it) and otherwise just the periods.  Column
+    ``_in_periods`` tells keys with a row in some period from the others.
+    """
     aggs = []
     for p, rng in periods.items():
         cond = in_period("ref_month", rng)
         for src, dst in measures.items():
             aggs.append(F.coalesce(F.sum(F.when(cond, F.col(src))), F.lit(0)).cast(_sum_type(dst))
                         .alias(dst + suffix(p)))
-    scope = reduce(lambda a, b: a | b, [in_period("ref_month", r) for r in periods.values()])
-    return keyed(df).where(scope).groupBy(*KEY).agg(*aggs)
+    in_any = reduce(lambda a, b: a | b, [in_period("ref_month", r) for r in periods.values()])
+    scope = in_period("ref_month", scan) if scan else in_any
+    return keyed(df).where(scope).groupBy(*KEY).agg(*aggs, F.max(in_any).alias("_in_periods"))
 
 
 def _sfx(p: str) -> str:
     return "" if p == "m" else f"_{p}"
 
 
+def _premium_history(premium_monthly: DataFrame, as_of: dt.date) -> DataFrame:
+    m = as_of.replace(day=1)
+    periods = {p: r for p, r in comparison_periods(as_of).items() if p != "m"}
+    scan = (dt.date(m.year - 1, 1, 1), add_months(m, -1))
+    return _period_sums(premium_monthly, {c: c for c in PREMIUM_MEASURES}, periods, _sfx, scan)
+
+
+def _quote_history(quotes_monthly: DataFrame, as_of: dt.date) -> DataFrame:
+    m = as_of.replace(day=1)
+    return _period_sums(quotes_monthly, QUOTE_MEASURES, comparison_periods(as_of), _sfx,
+                        (dt.date(m.year - 1, 1, 1), m))
+
+
+def _renewal_history(renewals_monthly: DataFrame, as_of: dt.date) -> DataFrame:
+    m = as_of.replace(day=1)
+    pm = add_months(m, -1)
+    cur = F.col("ref_month") == F.lit(m)
+    prev = F.col("ref_month") == F.lit(pm)
+    aggs = [F.coalesce(F.sum(F.when(cur, F.col(c))), F.lit(0)).cast(_sum_type(c)).alias(c) for c in RENEWAL_MEASURES]
+    aggs += [F.coalesce(F.sum(F.when(prev, F.col(c))), F.lit(0)).cast("bigint").alias(f"{c}_pm") for c in RENEWAL_PREV]
+    scope = F.col("ref_month").between(F.lit(dt.date(m.year - 1, 1, 1)), F.lit(m))
+    return keyed(renewals_monthly).where(scope).groupBy(*KEY).agg(*aggs, F.max(cur | prev).alias("_in_periods"))
+
+
+def premium_history(t: Tables, as_of: dt.date) -> DataFrame:
+    """Premium from January of last year to last month, per key: keys seen and period sums."""
+    return t.shared(("premium_history", as_of), lambda: _premium_history(t.premium_monthly, as_of))
+
+
+def quote_history(t: Tables, as_of: dt.date) -> DataFrame:
+    return t.shared(("quote_history", as_of), lambda: _quote_history(t.quotes_monthly, as_of))
+
+
+def renewal_history(t: Tables, as_of: dt.date) -> DataFrame:
+    return t.shared(("renewal_history", as_of), lambda: _renewal_history(t.renewals_monthly, as_of))
+
+
+def _in_periods(df: DataFrame) -> DataFrame:
+    return df.where(F.col("_in_periods")).drop("_in_periods")
+
+
 def premium_period_measures(premium_monthly: DataFrame, as_of: dt.date) -> DataFrame:
     periods = {p: r for p, r in comparison_periods(as_of).items() if p != "m"}
-    return _period_sums(premium_monthly, {m: m for m in PREMIUM_MEASURES}, periods, _sfx)
+    return _period_sums(premium_monthly, {m: m for m in PREMIUM_MEASURES}, periods, _sfx).drop("_in_periods")
 
 
 def quote_period_measures(quotes_monthly: DataFrame, as_of: dt.date) -> DataFrame:
-    return _period_sums(quotes_monthly, QUOTE_MEASURES, comparison_periods(as_of), _sfx)
+    return _period_sums(quotes_monthly, QUOTE_MEASURES, comparison_periods(as_of), _sfx).drop("_in_periods")
 
 
 def renewal_period_measures(renewals_monthly: DataFrame, as_of: dt.date) -> DataFrame:
@@ -229,11 +291,13 @@ def renewal_period_measures(renewals_monthly: DataFrame, as_of: dt.date) -> Data
     return keyed(renewals_monthly).where(cur | prev).groupBy(*KEY).agg(*aggs)
 
 
-def budget_period_measures(budget_monthly: DataFrame, hierarchy_history: DataFrame, as_of: dt.date) -> DataFrame:
+def budget_period_measures(budget_monthly: DataFrame, hierarchy_history: DataFrame, as_of: dt.date,
+                           brokers: DataFrame | None = None) -> DataFrame:
     m = as_of.replace(day=1)
     jan = dt.date(m.year, 1, 1)
     ytd_end = max(jan, add_months(m, -1))
-    brokers = current_hierarchy(hierarchy_history, m).select("broker_id").distinct()
+    if brokers is None:
+        brokers = current_hierarchy(hierarchy_history, m).select("broker_id").distinct()
     cur = F.col("budget_month") == F.lit(m)
     ytd = F.col("budget_month").between(F.lit(jan), F.lit(ytd_end))
     rows = (
@@ -269,22 +333,22 @@ def consolidate(t: Tables, as_of: dt.date) -> DataFrame:
     rank = Window.partitionBy(*KEY).orderBy(*[F.col(c).asc_nulls_first() for c in HIERARCHY_ATTRS + SERVICE])
     ranked = summed.withColumn("_primary", F.row_number().over(rank) == 1)
     tables = [
-        premium_period_measures(t.premium_monthly, as_of),
-        quote_period_measures(t.quotes_monthly, as_of),
-        budget_period_measures(t.budget_monthly, t.hierarchy_history, as_of)
+        _in_periods(premium_history(t, as_of)),
+        _in_periods(quote_history(t, as_of)),
+        budget_period_measures(t.budget_monthly, t.hierarchy_history, as_of, current_brokers(t, m))
         .withColumnRenamed("budget_m", "budget_amount").withColumnRenamed("budget_ytd", "budget_amount_ytd"),
-        renewal_period_measures(t.renewals_monthly, as_of),
+        _in_periods(renewal_history(t, as_of)),
     ]
     out = ranked
     joined_cols = []
     for tbl in tables:
         cols = [c for c in tbl.columns if c not in KEY]
         joined_cols += cols
-        tagged = tbl.withColumn("_hit", F.lit(True))
-        cond = reduce(lambda a, b: a & b, [out[k].eqNullSafe(tagged[k]) for k in KEY]) & out["_primary"]
-        out = out.join(tagged, cond, "left").select(
-            *[out[c] for c in out.columns],
-            *[F.coalesce(tagged[c], F.lit(0)).cast(_sum_type(c)).alias(c) for c in cols])
+        tagged = tbl.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(KEY)], *cols)
+        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(KEY)])
+        kept = out.columns
+        out = out.join(tagged, cond & F.col("_primary"), "left").select(
+            *[F.col(c) for c in kept], *[F.coalesce(F.col(c), F.lit(0)).cast(_sum_type(c)).alias(c) for c in cols])
     return out.select(
         F.lit(m).alias("ref_month"), F.lit(as_of).alias("as_of_date"), "broker_id", *HIERARCHY_ATTRS, *SERVICE,
         F.col("line_key").alias("line_name"), F.col("sector_key").alias("sector_name"),

@@ -18,7 +18,7 @@ from brokerlens.functions.calendar import add_months, day_counts
 from brokerlens.functions.exprs import norm_key, round_ratio, safe_ratio
 from brokerlens.functions.sqltext import ratio_sql
 from brokerlens.operators.relational import latest_snapshot, top_k_per_group
-from brokerlens.plans.attainment import AUTO, current_broker_hierarchy, keyed
+from brokerlens.plans.attainment import AUTO, broker_hierarchy, keyed
 from brokerlens.sources.tables import Tables
 
 _D2 = "decimal(18,2)"
@@ -97,7 +97,7 @@ def premium_ytd_running(premium_monthly: DataFrame) -> DataFrame:
 def attainment_by_level(t: Tables, as_of: dt.date) -> DataFrame:
     m = as_of.replace(day=1)
     pb = _auto_premium_budget(t, m)
-    h = current_broker_hierarchy(t.hierarchy_history, m).select(
+    h = broker_hierarchy(t, m).select(
         "broker_id", "advisor_code", "branch_code", "territory_code")
     j = pb.join(h, "broker_id", "left")
     entries = F.array(

@@ -61,14 +61,14 @@ def _dbl(c: str):
 def budget_gap(t: Tables, as_of: dt.date, renewal_index: DataFrame) -> DataFrame:
     m = as_of.replace(day=1)
     z = F.lit(0)
-    prem = _month_rows(t.premium_monthly, "ref_month", m).select(
+    prem = _month_rows(at.premium_month(t, m), "ref_month", m).select(
         "broker_id", "sector_key", F.col("premium_total").alias("p"),
         *[z.alias(c) for c in ("rn", "rp", "ex")], F.lit(None).cast(_D2).alias("b"))
     ren = _month_rows(t.renewals_monthly, "ref_month", m).select(
         "broker_id", "sector_key", z.cast(_D2).alias("p"), F.col("policies_renewed").alias("rn"),
         F.col("premium_portfolio_renewed").alias("rp"), F.col("policies_expected").alias("ex"),
         F.lit(None).cast(_D2).alias("b"))
-    brokers = at.current_hierarchy(t.hierarchy_history, m).select("broker_id").distinct()
+    brokers = at.current_brokers(t, m)
     bud = _month_rows(t.budget_monthly, "budget_month", m).where(norm_key("unit_name") == at.AUTO) \
         .join(brokers, "broker_id", "left_semi").select(
         "broker_id", "sector_key", z.cast(_D2).alias("p"), *[z.alias(c) for c in ("rn", "rp", "ex")],
@@ -80,7 +80,7 @@ def budget_gap(t: Tables, as_of: dt.date, renewal_index: DataFrame) -> DataFrame
         F.coalesce(F.sum("rp"), F.lit(0)).cast(_D2).alias("renewed_premium"),
         F.coalesce(F.sum("ex"), F.lit(0)).cast("bigint").alias("expected"),
     )
-    territory = at.current_broker_hierarchy(t.hierarchy_history, m).select("broker_id", "territory_code")
+    territory = at.broker_hierarchy(t, m).select("broker_id", "territory_code")
     rate_of = renewal_index.groupBy("territory_code").agg(F.max("rate").alias("rate"))
     j = sums.join(territory, "broker_id", "left").join(rate_of, "territory_code", "left")
     rate = F.coalesce(F.col("rate"), F.lit(0).cast(_D2))
@@ -96,7 +96,7 @@ def budget_gap(t: Tables, as_of: dt.date, renewal_index: DataFrame) -> DataFrame
 def level_conversion_rates(t: Tables, as_of: dt.date) -> DataFrame:
     m = as_of.replace(day=1)
     z = F.lit(0)
-    prem = _month_rows(t.premium_monthly, "ref_month", m).select(
+    prem = _month_rows(at.premium_month(t, m), "ref_month", m).select(
         "broker_id", "sector_key", F.col("premium_new_policy").alias("np"), F.col("policies_new_policy").alias("npol"),
         *[z.alias(c) for c in ("nq", "tp", "rq", "ip")])
     quo = _month_rows(t.quotes_monthly, "ref_month", m).select(
@@ -106,7 +106,7 @@ def level_conversion_rates(t: Tables, as_of: dt.date) -> DataFrame:
     sums = ["np", "npol", "nq", "tp", "rq", "ip"]
     per_broker = prem.unionByName(quo).groupBy("broker_id", "sector_key").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
-    h = at.current_broker_hierarchy(t.hierarchy_history, m).select(
+    h = at.broker_hierarchy(t, m).select(
         "broker_id", "advisor_code", "branch_code", "territory_code", F.lit(True).alias("_in"))
     j = per_broker.join(h, "broker_id", "left")
     entries = [F.struct(F.lit("broker").alias("level"), F.col("broker_id").cast("string").alias("code"),
@@ -136,7 +136,7 @@ def ticket_fallback(t: Tables, as_of: dt.date, rates: DataFrame | None = None) -
     metrics = ["ticket", "conversion", "refusal"]
     brokers = rates.where(F.col("level") == "broker").select(
         F.col("level_code").cast("long").alias("broker_id"), "sector_key", *metrics)
-    h = at.current_broker_hierarchy(t.hierarchy_history, m).select(
+    h = at.broker_hierarchy(t, m).select(
         "broker_id", *[F.col(c).cast("string").alias(c) for c in _PARENT_COL.values()])
     out = brokers.join(h, "broker_id", "left")
     for lv in LEVELS:
@@ -177,7 +177,7 @@ def funnel_targets(gap: DataFrame, fallback: DataFrame) -> DataFrame:
     return s.withColumn("quotes_target", (F.col("base_quotes") + F.col("uplift")).cast("int"))
 
 
-def paced_targets(funnel: DataFrame, as_of: dt.date, holidays: Iterable[dt.date] = ()) -> DataFrame:
+def _paced_columns(as_of: dt.date, holidays: Iterable[dt.date]) -> tuple[int, int, dict]:
     counts = day_counts(as_of, holidays)
     el, tot = counts["bd_elapsed"], counts["bd_total"]
 
@@ -186,10 +186,15 @@ def paced_targets(funnel: DataFrame, as_of: dt.date, holidays: Iterable[dt.date]
             return F.lit(0).cast("decimal(18,4)")
         return round_ratio(F.col(c) * F.lit(el), F.lit(tot), 4, in_scale=0)
 
+    return el, tot, {"proposals_paced": pace("proposals_target"), "quotes_paced": pace("quotes_target")}
+
+
+def paced_targets(funnel: DataFrame, as_of: dt.date, holidays: Iterable[dt.date] = ()) -> DataFrame:
+    el, tot, paced = _paced_columns(as_of, holidays)
     return funnel.select(
         "broker_id", "sector_key", "proposals_target", "quotes_target",
         F.lit(el).alias("bd_elapsed"), F.lit(tot).alias("bd_total"),
-        pace("proposals_target").alias("proposals_paced"), pace("quotes_target").alias("quotes_paced"))
+        paced["proposals_paced"].alias("proposals_paced"), paced["quotes_paced"].alias("quotes_paced"))
 
 
 TARGET_COLUMNS = ["ticket", "proposals_target", "conversion", "refusal", "base_quotes", "uplift",
@@ -200,9 +205,8 @@ def sales_targets(t: Tables, as_of: dt.date, renewal_index: DataFrame,
                   holidays: Iterable[dt.date] = ()) -> DataFrame:
     """All nine target columns per (broker_id, sector_key)."""
     funnel = funnel_targets(budget_gap(t, as_of, renewal_index), ticket_fallback(t, as_of))
-    paced = paced_targets(funnel, as_of, holidays).select("broker_id", "sector_key", "quotes_paced",
-                                                          "proposals_paced")
-    return funnel.join(paced, ["broker_id", "sector_key"]).select("broker_id", "sector_key", *TARGET_COLUMNS)
+    _, _, paced = _paced_columns(as_of, holidays)
+    return funnel.withColumns(paced).select("broker_id", "sector_key", *TARGET_COLUMNS)
 
 
 def attach_targets(mart: DataFrame, targets: DataFrame) -> DataFrame:
@@ -277,11 +281,12 @@ def learned_renewal_index(t: Tables, as_of: dt.date) -> DataFrame:
 
 def budget_attainment_mart_job(spark, base_dir, as_of=defaults.AS_OF):
     """Build the mart with the learned renewal index, load its month and read it back."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, persist_shared=True)
     mart = budget_attainment(t, as_of, learned_renewal_index(t, as_of), defaults.HOLIDAYS)
     path = new_run_dir(spark, "attainment")
     schema = mart.schema
     load_attainment(spark, mart, path, as_of)
+    t.release()
     return read_partitioned(spark, path, schema).select(*mart.columns).where(
         F.col("ref_month") == F.lit(as_of.replace(day=1)))
 

@@ -149,15 +149,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
 
 
 class Tables:
-    """Lazy accessors for the source tables of one folder, read once per instance."""
+    """Lazy accessors for the source tables of one folder, read once per instance.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``shared`` builds an intermediate result once per instance; with
+    ``persist_shared`` it is also persisted, for jobs that reuse it in many
+    branches of one plan, and ``release`` frees it after the job's action.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, persist_shared: bool = False):
         self.spark = spark
         self.base_dir = base_dir
+        self.persist_shared = persist_shared
         self._cache: dict[str, DataFrame] = {}
+        self._shared: dict[tuple, DataFrame] = {}
+
+    def shared(self, key: tuple, build) -> DataFrame:
+        if key not in self._shared:
+            df = build()
+            self._shared[key] = df.persist() if self.persist_shared else df
+        return self._shared[key]
+
+    def release(self) -> None:
+        for df in self._shared.values():
+            if self.persist_shared:
+                df.unpersist()
+        self._shared.clear()
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS or name in ("shared", "release"):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
