@@ -398,6 +398,10 @@ def premium_period_measures_job(spark, base_dir, as_of=defaults.AS_OF):
     return premium_period_measures(Tables(spark, base_dir).premium_monthly, as_of)
 
 
+def quote_period_measures_job(spark, base_dir, as_of=defaults.AS_OF):
+    return quote_period_measures(Tables(spark, base_dir).quotes_monthly, as_of)
+
+
 def renewal_period_measures_job(spark, base_dir, as_of=defaults.AS_OF):
     return renewal_period_measures(Tables(spark, base_dir).renewals_monthly, as_of)
 
@@ -492,13 +496,14 @@ WHERE p.ref_month = DATE '{{m}}'
 """
 
 
-def _period_sql(table: str, measures: list[str], periods: list[str]) -> str:
+def _period_sql(table: str, measures: list[str] | dict[str, str], periods: list[str]) -> str:
+    names = measures if isinstance(measures, dict) else {c: c for c in measures}
     cols = []
     for p in periods:
         cond = f"ref_month BETWEEN DATE '{{{p}_lo}}' AND DATE '{{{p}_hi}}'"
-        for c in measures:
-            ty = "DECIMAL(18,2)" if _is_money(c) else "BIGINT"
-            cols.append(f"CAST(coalesce(sum(CASE WHEN {cond} THEN {c} END), 0) AS {ty}) AS {c}_{p}")
+        for c, out in names.items():
+            ty = "DECIMAL(18,2)" if _is_money(out) else "BIGINT"
+            cols.append(f"CAST(coalesce(sum(CASE WHEN {cond} THEN {c} END), 0) AS {ty}) AS {out}{_sfx(p)}")
     scope = " OR ".join(f"ref_month BETWEEN DATE '{{{p}_lo}}' AND DATE '{{{p}_hi}}'" for p in periods)
     return (f"SELECT {_KEY_SQL},\n    " + ",\n    ".join(cols)
             + f"\nFROM {table} WHERE {scope}\nGROUP BY 1, 2, 3")
@@ -506,6 +511,8 @@ def _period_sql(table: str, measures: list[str], periods: list[str]) -> str:
 
 PREMIUM_PERIOD_MEASURES_SQL = _period_sql("premium_monthly", PREMIUM_MEASURES, ["m_ly", "pm", "pm_ly", "ytd", "pytd"])
 
+QUOTE_PERIOD_MEASURES_SQL = _period_sql("quotes_monthly", QUOTE_MEASURES, PERIODS)
+
 RENEWAL_PERIOD_MEASURES_SQL = (
     f"SELECT {_KEY_SQL},\n    "
     + ",\n    ".join(

@@ -26,6 +26,7 @@ def test_attainment_steps_match_reference_sql(spark, sf_mid, con, as_of):
         (at.hierarchy_backfill(t.premium_monthly, t.hierarchy_history, as_of), at.HIERARCHY_BACKFILL_SQL),
         (at.service_type_fill(t.premium_monthly, t.app_users, as_of), at.SERVICE_TYPE_FILL_SQL),
         (at.premium_period_measures(t.premium_monthly, as_of), at.PREMIUM_PERIOD_MEASURES_SQL),
+        (at.quote_period_measures(t.quotes_monthly, as_of), at.QUOTE_PERIOD_MEASURES_SQL),
         (at.renewal_period_measures(t.renewals_monthly, as_of), at.RENEWAL_PERIOD_MEASURES_SQL),
         (at.budget_period_measures(t.budget_monthly, t.hierarchy_history, as_of), at.BUDGET_PERIOD_MEASURES_SQL),
     ]
