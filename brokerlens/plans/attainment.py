@@ -341,14 +341,14 @@ def consolidate(t: Tables, as_of: dt.date) -> DataFrame:
     ]
     out = ranked
     joined_cols = []
-    for tbl in tables:
+    for i, tbl in enumerate(tables):
         cols = [c for c in tbl.columns if c not in KEY]
         joined_cols += cols
-        tagged = tbl.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(KEY)], *cols)
-        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(KEY)])
-        kept = out.columns
-        out = out.join(tagged, cond & F.col("_primary"), "left").select(
-            *[F.col(c) for c in kept], *[F.coalesce(F.col(c), F.lit(0)).cast(_sum_type(c)).alias(c) for c in cols])
+        tagged = tbl.select(*[F.col(k).alias(f"_k{i}_{j}") for j, k in enumerate(KEY)], *cols)
+        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}_{j}")) for j, k in enumerate(KEY)])
+        out = out.join(tagged, cond & F.col("_primary"), "left")
+    out = out.select(*[F.col(c) for c in ranked.columns],
+                     *[F.coalesce(F.col(c), F.lit(0)).cast(_sum_type(c)).alias(c) for c in joined_cols])
     return out.select(
         F.lit(m).alias("ref_month"), F.lit(as_of).alias("as_of_date"), "broker_id", *HIERARCHY_ATTRS, *SERVICE,
         F.col("line_key").alias("line_name"), F.col("sector_key").alias("sector_name"),

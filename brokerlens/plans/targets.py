@@ -281,6 +281,8 @@ def learned_renewal_index(t: Tables, as_of: dt.date) -> DataFrame:
 
 def budget_attainment_mart_job(spark, base_dir, as_of=defaults.AS_OF):
     """Build the mart with the learned renewal index, load its month and read it back."""
+    from brokerlens.paths import work_root
+    work_root(spark)
     t = Tables(spark, base_dir, persist_shared=True)
     mart = budget_attainment(t, as_of, learned_renewal_index(t, as_of), defaults.HOLIDAYS)
     path = new_run_dir(spark, "attainment")

@@ -151,9 +151,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
 class Tables:
     """Lazy accessors for the source tables of one folder, read once per instance.
 
-    ``shared`` builds an intermediate result once per instance; with
-    ``persist_shared`` it is also persisted, for jobs that reuse it in many
-    branches of one plan, and ``release`` frees it after the job's action.
+    ``shared`` builds an intermediate result once per instance.  With
+    ``persist_shared`` it is also materialised once, through a checkpoint in
+    the session's shared checkpoint folder: every branch of a large job then
+    reads the stored result instead of recomputing it, the downstream plans
+    stay small, and a lost executor costs a re-read rather than a recompute.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, persist_shared: bool = False):
@@ -166,13 +168,10 @@ class Tables:
     def shared(self, key: tuple, build) -> DataFrame:
         if key not in self._shared:
             df = build()
-            self._shared[key] = df.persist() if self.persist_shared else df
+            self._shared[key] = df.checkpoint(eager=True) if self.persist_shared else df
         return self._shared[key]
 
     def release(self) -> None:
-        for df in self._shared.values():
-            if self.persist_shared:
-                df.unpersist()
         self._shared.clear()
 
     def __getattr__(self, name: str) -> DataFrame:
