@@ -412,7 +412,7 @@ def budget_period_measures_job(spark, base_dir, as_of=defaults.AS_OF):
 
 
 def attainment_consolidation_job(spark, base_dir, as_of=defaults.AS_OF):
-    return consolidate(Tables(spark, base_dir), as_of)
+    return consolidate(Tables(spark, base_dir, persist_shared=True), as_of)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -127,27 +127,56 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
 
 
 def check_schema(name: str, actual: T.StructType, declared: T.StructType | None = None) -> None:
+    """Same column names and types as declared; order may differ (partition columns come last)."""
     declared = declared or SCHEMAS[name]
-    got = [(f.name, f.dataType) for f in actual.fields]
-    want = [(f.name, f.dataType) for f in declared.fields]
-    if len(got) != len(want) or any(
-        gn != wn or not _same_type(gt, wt) for (gn, gt), (wn, wt) in zip(got, want)
+    got = {f.name: f.dataType for f in actual.fields}
+    want = {f.name: f.dataType for f in declared.fields}
+    if len(actual.fields) != len(got) or set(got) != set(want) or any(
+        not _same_type(got[n], want[n]) for n in want
     ):
-        raise SchemaMismatch(f"{name}: expected {want}, found {got}")
+        raise SchemaMismatch(f"{name}: expected {sorted(want.items())}, found {sorted(got.items())}")
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Month column of each source that a month-partitioned layout splits on.
+PARTITION_COLUMNS = {
+    "hierarchy_history": "snapshot_month", "premium_monthly": "ref_month", "quotes_monthly": "ref_month",
+    "renewals_monthly": "ref_month", "budget_monthly": "budget_month", "life_portfolio": "ref_month",
+    "daily_quotes": "ref_date", "proposal_fact": "snapshot_sk",
+}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Lazily scan one source table, after checking its schema against the declared one."""
+    """Lazily scan one source table, after checking its schema against the declared one.
+
+    The table may be one Parquet file or a folder partitioned by its month
+    column (see ``write_month_partitioned``); either way the columns come back
+    in declared order, and month filters prune partitions when there are any.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
     if check and name in SCHEMAS:
         check_schema(name, df.schema)
+        df = df.select(*[f.name for f in SCHEMAS[name].fields])
     return df
 
 
+def write_month_partitioned(spark: SparkSession, base_dir: str, out_dir: str,
+                            tables: list[str] | None = None) -> None:
+    """Rewrite source tables under ``out_dir`` partitioned by their month column.
+
+    Rows are clustered by partition value first, so each month lands in a few
+    files; readers of the new folder prune by month with no code change.
+    """
+    for name in tables or list(SCHEMAS):
+        df = read_table(spark, base_dir, name)
+        col = PARTITION_COLUMNS.get(name)
+        w = df.repartition(col).write.mode("overwrite") if col else df.write.mode("overwrite")
+        (w.partitionBy(col) if col else w).parquet(table_path(out_dir, name))
+
+
 class Tables:
     """Lazy accessors for the source tables of one folder, read once per instance.
 
@@ -164,6 +193,9 @@ class Tables:
         self.persist_shared = persist_shared
         self._cache: dict[str, DataFrame] = {}
         self._shared: dict[tuple, DataFrame] = {}
+        if persist_shared:
+            from brokerlens.paths import work_root
+            work_root(spark)
 
     def shared(self, key: tuple, build) -> DataFrame:
         if key not in self._shared:
