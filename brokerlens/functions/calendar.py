@@ -30,6 +30,11 @@ def add_months(d: dt.date, n: int) -> dt.date:
                nxt - dt.timedelta(days=1))
 
 
+def resolve_as_of(d: dt.date | None, now: dt.datetime, lag_days: int = 1) -> dt.date:
+    """The run date: the one given, else ``lag_days`` before ``now`` (yesterday by default)."""
+    return d if d is not None else now.date() - dt.timedelta(days=lag_days)
+
+
 def month_start(d: dt.date) -> dt.date:
     return d.replace(day=1)
 

@@ -115,6 +115,11 @@ def ellipsize(c: str | Column, width: int = 20) -> Column:
     ).otherwise(c)
 
 
+def zero_pad(c: str | Column, width: int = 2) -> Column:
+    """Left-pad with zeros to ``width`` characters (``RIGHT('0' + x, 2)`` for small numbers)."""
+    return F.lpad(col(c).cast("string"), width, "0")
+
+
 def format_percent(c: str | Column) -> Column:
     """Two decimals, point as decimal mark, comma thousands separators, then '%'."""
     return F.concat(F.format_number(col(c), 2), F.lit("%"))

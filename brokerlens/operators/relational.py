@@ -125,3 +125,54 @@ def not_in_subquery(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     has_null = right.where(F.col(key).isNull()).limit(1).exists()
     kept = left.where(F.col(key).isNotNull()).join(right.select(key).distinct(), key, "left_anti")
     return kept.where(~has_null)
+
+
+def scan_period(df: DataFrame, month_col: str, start, end=None) -> DataFrame:
+    """Rows of one month (``end`` omitted) or of an inclusive month range; prunes partitions."""
+    if end is None:
+        return df.where(F.col(month_col) == F.lit(start))
+    return df.where(F.col(month_col).between(F.lit(start), F.lit(end)))
+
+
+def conditional_update(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
+    """UPDATE ... SET ... WHERE cond, as one projection: every right-hand side sees the old row."""
+    return df.select(*[
+        F.when(cond, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+        for c in df.columns
+    ])
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_if: Column | None,
+                 assignments: dict[str, str], on_duplicate: str = "fail") -> DataFrame:
+    """MERGE: matched target rows take ``assignments`` (target column -> source column) when
+    ``update_if`` holds; unmatched source rows are inserted.  Keys never match on NULL.
+
+    A target row matched by several source rows fails the job (``on_duplicate="fail"``) or
+    takes one of them, the one with the greatest assigned values (``on_duplicate="first"``).
+    ``update_if`` may use target columns and source columns prefixed ``src_``.
+    """
+    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    src_cols = sorted(set(assignments.values()))
+    src = source.where(not_null).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct(*[F.col(c).alias(c) for c in src_cols])).alias("_s"))
+    src = src.select(*keys, "_n", *[F.col(f"_s.{c}").alias(f"src_{c}") for c in src_cols])
+    j = target.join(src, keys, "left")
+    matched = F.col("_n").isNotNull()
+    if on_duplicate == "fail":
+        matched = F.when(F.col("_n") > 1, F.raise_error(F.lit("several source rows match one target row"))
+                         .cast("boolean")).otherwise(matched)
+    cond = matched if update_if is None else matched & F.coalesce(update_if, F.lit(False))
+    updated = j.select(*[
+        F.when(cond, F.col(f"src_{assignments[c]}")).otherwise(F.col(c)).alias(c) if c in assignments
+        else F.col(c) for c in target.columns])
+    inserted = source.join(target.select(*keys).where(not_null).distinct(), keys, "left_anti")
+    types = {f.name: f.dataType for f in target.schema.fields}
+    fill = [
+        F.col(c).alias(c) if c in keys
+        else F.col(assignments[c]).cast(types[c]).alias(c) if c in assignments
+        else F.col(c).cast(types[c]).alias(c) if c in source.columns
+        else F.lit(None).cast(types[c]).alias(c)
+        for c in target.columns
+    ]
+    return updated.unionByName(inserted.select(*fill))
