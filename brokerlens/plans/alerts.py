@@ -100,6 +100,19 @@ def quote_history(daily_quotes: DataFrame, eligible: DataFrame, now: dt.datetime
     )
 
 
+def daily_group_quotes(history: DataFrame) -> DataFrame:
+    """The history summed per (broker group, advisor, quote day), with the largest broker id and name.
+
+    Every alert measure is a sum, a maximum or a distinct count over this
+    grain, so it gives the same results as the row-level history while
+    holding one row per group and day; the hot broker's rows combine
+    map-side before the shuffle.
+    """
+    return history.groupBy(*GROUP, "quote_date", "bucket").agg(
+        F.max("broker_id").alias("broker_id"), F.max("broker_name").alias("broker_name"),
+        F.sum("effort_quotes").alias("effort_quotes"))
+
+
 # --------------------------------------------------------------------- measures
 
 
@@ -350,7 +363,7 @@ class AlertInputs:
     def __init__(self, t: Tables, now: dt.datetime):
         self.now = now
         self.eligible = eligible_brokers(t.hierarchy_history, t.broker_classes, t.app_users, now)
-        self.history = quote_history(t.daily_quotes, self.eligible, now)
+        self.history = daily_group_quotes(quote_history(t.daily_quotes, self.eligible, now))
         self.users = t.app_users
 
     def persist(self) -> AlertInputs:

@@ -79,9 +79,14 @@ class DailyQuoteStream:
 
     def _new_rows(self, batch: DataFrame) -> DataFrame:
         distinct = batch.select(*[f.name for f in ROW_SCHEMA.fields]).distinct()
-        stored = self.rows()
-        dates = F.broadcast(distinct.select("ref_date").distinct())
-        return distinct.subtract(stored.join(dates, "ref_date", "left_semi").select(*distinct.columns))
+        # A batch touches a few reference dates; as literals they prune the
+        # stored table to those date partitions before the EXCEPT.
+        dates = [r.ref_date for r in distinct.select("ref_date").distinct().collect()]
+        known = [d for d in dates if d is not None]
+        touched = F.col("ref_date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            touched = touched | F.col("ref_date").isNull()
+        return distinct.subtract(self.rows().where(touched))
 
     def _update_totals(self, batch: DataFrame) -> None:
         # The months a batch touches are few; as literal date ranges they reach
