@@ -437,7 +437,9 @@ def run_inactivity_alert(spark: SparkSession, t: Tables, outbox: Outbox, now: dt
     unfinished = written_today.join(outbox.variables().select("publication_id").distinct(),
                                     "publication_id", "left_anti")
     targets = new.select("publication_id", "user_id", "reference_at").unionByName(
-        unfinished.select("publication_id", "user_id", "reference_at")).distinct()
+        unfinished.select("publication_id", "user_id", "reference_at")).distinct().checkpoint(eager=True)
+    if targets.isEmpty():
+        return spark.createDataFrame([], HEADER_SCHEMA)
     inputs = AlertInputs(t, now).persist()
     try:
         variables = template_variables(targets, inputs, image_url)
