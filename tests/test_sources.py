@@ -40,3 +40,10 @@ def test_intake_counts_and_quarantine(spark, sf_mid, tmp_path):
         total = Tables(spark, sf_mid).__getattr__(table).count()
         assert clean.count() + quarantine.count() == total
         assert quarantine.where(F.size("failed_rules") == 0).count() == 0
+
+
+def test_session_settings():
+    from brokerlens.session import CLUSTER_CONF, LOCAL_CONF
+    assert CLUSTER_CONF["spark.sql.adaptive.enabled"] == "true"
+    assert CLUSTER_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(LOCAL_CONF["spark.sql.shuffle.partitions"]) < int(CLUSTER_CONF["spark.sql.shuffle.partitions"])
