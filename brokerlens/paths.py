@@ -20,10 +20,12 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="brokerlens-")
-        spark.conf.set(_CONF, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
