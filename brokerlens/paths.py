@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -20,12 +21,16 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if not root:
+        if sc.applicationId in _LOCAL_ROOTS:
+            return _LOCAL_ROOTS[sc.applicationId]
         current = sc.getCheckpointDir()
         if current:
-            return current.rstrip("/")
-        if not sc.master.startswith("local"):
+            root = current
+        elif not sc.master.startswith("local"):
             raise RuntimeError(f"{_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="brokerlens-")
+        else:
+            root = tempfile.mkdtemp(prefix="brokerlens-")
+        _LOCAL_ROOTS[sc.applicationId] = root.rstrip("/")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
