@@ -40,15 +40,3 @@ def growth_sql(cur: str, base: str, scale: int = 1) -> str:
         f"THEN CAST(0 AS DECIMAL(18,{scale})) ELSE "
         f"{ratio_sql(f'({cur}) - ({base})', base, scale, 100)} END)"
     )
-
-
-def norm_sql(c: str) -> str:
-    return f"upper(trim({c}, ' '))"
-
-
-def date_sql(d) -> str:
-    return f"DATE '{d.isoformat()}'"
-
-
-def ts_sql(t) -> str:
-    return f"TIMESTAMP '{t.isoformat(sep=' ')}'"

@@ -69,10 +69,6 @@ def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
-def null_safe_join_cond(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int | Column,
                     rank_col: str = "_rank") -> DataFrame:
     """First ``k`` rows per group under ``order``; ``k`` may be a column (per-group N)."""

@@ -94,9 +94,14 @@ def premium_ytd_running(premium_monthly: DataFrame) -> DataFrame:
                     F.sum("policies_month").over(w).cast("bigint").alias("policies_ytd"))
 
 
+def _with_premium_or_budget(pb: DataFrame) -> DataFrame:
+    """Brokers that wrote auto premium or hold a non-null auto budget."""
+    return pb.where((F.col("has_premium") == 1) | (F.col("has_budget") == 1))
+
+
 def attainment_by_level(t: Tables, as_of: dt.date) -> DataFrame:
     m = as_of.replace(day=1)
-    pb = _auto_premium_budget(t, m)
+    pb = _with_premium_or_budget(_auto_premium_budget(t, m))
     h = broker_hierarchy(t, m).select(
         "broker_id", "advisor_code", "branch_code", "territory_code")
     j = pb.join(h, "broker_id", "left")
@@ -117,7 +122,7 @@ def attainment_by_level(t: Tables, as_of: dt.date) -> DataFrame:
 def business_day_pace(t: Tables, as_of: dt.date, holidays: Iterable[dt.date] = ()) -> DataFrame:
     c = day_counts(as_of, holidays)
     el, tot = c["bd_elapsed"], c["bd_total"]
-    pb = _auto_premium_budget(t, as_of.replace(day=1))
+    pb = _with_premium_or_budget(_auto_premium_budget(t, as_of.replace(day=1)))
     paced = (round_ratio(F.col("budget") * F.lit(el), F.lit(tot), 2) if tot else _zero(2))
     s = pb.select("broker_id", "premium", "budget", F.lit(el).alias("bd_elapsed"), F.lit(tot).alias("bd_total"),
                   F.coalesce(paced, _zero(2)).alias("paced_budget"))
@@ -261,7 +266,8 @@ curb AS (
         FROM hierarchy_history
         WHERE snapshot_month = (SELECT max(snapshot_month) FROM hierarchy_history WHERE snapshot_month <= DATE '{m}')
     ) WHERE rn = 1
-), j AS (SELECT pb.*, c.advisor_code, c.branch_code, c.territory_code FROM pb LEFT JOIN curb c USING (broker_id)),
+), j AS (SELECT pb.*, c.advisor_code, c.branch_code, c.territory_code FROM pb LEFT JOIN curb c USING (broker_id)
+       WHERE pb.has_premium = 1 OR pb.has_budget = 1),
 e AS (
     SELECT 'advisor' AS level, advisor_code AS level_code, broker_id, premium, budget FROM j
     UNION ALL SELECT 'branch', CAST(branch_code AS VARCHAR), broker_id, premium, budget FROM j
@@ -283,7 +289,7 @@ s AS (
     SELECT broker_id, premium, budget, {bd_elapsed} AS bd_elapsed, {bd_total} AS bd_total,
         CASE WHEN {bd_total} = 0 THEN CAST(0 AS DECIMAL(18,2))
              ELSE """ + ratio_sql("budget * {bd_elapsed}", "{bd_total}", 2) + """ END AS paced_budget
-    FROM pb
+    FROM pb WHERE has_premium = 1 OR has_budget = 1
 )
 SELECT *, CASE WHEN paced_budget = 0 THEN CAST(0 AS DECIMAL(18,1))
                ELSE """ + ratio_sql("premium", "paced_budget", 1, 100) + """ END AS pace_pct
