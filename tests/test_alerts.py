@@ -100,3 +100,23 @@ def test_alert_run_is_idempotent_and_repairs(spark, sf_mid, tmp_path):
     v = outbox.variables()
     assert v.count() == first * len(al.ALERT_BINDINGS)
     assert v.select("publication_id").distinct().count() == first
+
+
+def test_template_variables_carry_the_recipient_values(spark, sf_mid, tmp_path):
+    now = dt.datetime(2025, 3, 19, 9, 0)
+    t = Tables(spark, sf_mid)
+    outbox = al.Outbox(spark, str(tmp_path / "outbox"), base=t.publications)
+    al.run_inactivity_alert(spark, t, outbox, now, image_url="https://example.invalid/a.png")
+    values = {}
+    for r in outbox.variables().collect():
+        values.setdefault(r.user_id, {})[r.variable_id] = r.value
+    inputs = al.AlertInputs(t, now)
+    digest = {r.user_id: r.digest for r in al.advisor_digest(t.app_users, inputs.summary(), now).collect()}
+    cover = {r.user_id: r for r in al.portfolio_coverage(t.app_users, inputs.history, inputs.eligible, now).collect()}
+    names = {r.user_id: r.first_name for r in al.recipient_profile(t.app_users).collect()}
+    written = {r.user_id for r in outbox.appended_headers().collect()}
+    assert values and set(values) == written
+    for user, v in values.items():
+        assert v[8] == "03/2025" and v[28] == "https://example.invalid/a.png"
+        assert v[39] == names.get(user) and v[40] == digest[user]
+        assert v[41] == str(cover[user].quoted) and v[42] == cover[user].percent
