@@ -12,7 +12,8 @@ batch size) with ``foreachBatch`` and keeps three stores:
   month).  The months a batch touches are recomputed from the stored rows and
   overwritten, which is exact and idempotent under replay.
 * ``silence``: per broker, its last day with quotes, last day seen and newest
-  reference date, merged with ``max`` (idempotent, order-free).
+  reference date, merged with ``max`` (idempotent, order-free) into hash
+  buckets, so a batch rewrites only the buckets of the brokers it carries.
 
 Progress lives in the Structured Streaming checkpoint; each store is written
 by plain Parquet jobs, so a restart from the checkpoint replays at most the
@@ -37,7 +38,10 @@ TOTALS_SCHEMA = T.StructType([
 SILENCE_SCHEMA = T.StructType([
     T.StructField("broker_id", T.LongType()), T.StructField("last_active_date", T.DateType()),
     T.StructField("last_seen_date", T.DateType()), T.StructField("max_ref_date", T.DateType()),
+    T.StructField("broker_bucket", T.IntegerType()),
 ])
+# Hash buckets of the per-broker silence table; a batch rewrites only the buckets it touches.
+SILENCE_BUCKETS = 64
 
 
 class DailyQuoteStream:
@@ -67,7 +71,8 @@ class DailyQuoteStream:
     def silence_state(self) -> DataFrame:
         if not path_exists(self.spark, self.silence_path):
             return self.spark.createDataFrame([], SILENCE_SCHEMA)
-        return self.spark.read.schema(SILENCE_SCHEMA).parquet(self.silence_path)
+        return self.spark.read.schema(SILENCE_SCHEMA).option("basePath", self.silence_path).parquet(
+            self.silence_path)
 
     def broker_silence(self) -> DataFrame:
         s = self.silence_state()
@@ -107,13 +112,18 @@ class DailyQuoteStream:
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.totals_path))
 
     def _update_silence(self, batch: DataFrame) -> None:
+        bucket = F.pmod(F.xxhash64("broker_id"), F.lit(SILENCE_BUCKETS)).cast("int")
         part = batch.groupBy("broker_id").agg(
             F.max(F.when(F.col("effort_quotes") > 0, F.col("quote_date"))).alias("last_active_date"),
-            F.max("quote_date").alias("last_seen_date"), F.max("ref_date").alias("max_ref_date"))
-        merged = self.silence_state().unionByName(part).groupBy("broker_id").agg(
+            F.max("quote_date").alias("last_seen_date"), F.max("ref_date").alias("max_ref_date")
+        ).withColumn("broker_bucket", bucket)
+        touched = F.broadcast(part.select("broker_bucket").distinct())
+        old = self.silence_state().join(touched, "broker_bucket", "left_semi")
+        merged = old.unionByName(part).groupBy("broker_id", "broker_bucket").agg(
             F.max("last_active_date").alias("last_active_date"), F.max("last_seen_date").alias("last_seen_date"),
             F.max("max_ref_date").alias("max_ref_date")).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(self.silence_path)
+        (merged.select(*[f.name for f in SILENCE_SCHEMA.fields]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("broker_bucket").parquet(self.silence_path))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = self._new_rows(batch).checkpoint(eager=True)
