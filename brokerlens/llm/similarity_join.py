@@ -40,25 +40,49 @@ def runs_needed(similarity: float, levels: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - survive))
 
 
-def _sample(tokens: np.ndarray, sizes: np.ndarray, path: np.ndarray | int, similarity: float) -> tuple:
-    """Places of the sampled shingles, and the paths they lead to."""
-    h = mix(tokens ^ np.uint64(path) if np.isscalar(path) else tokens ^ path, 3)
+def _sample(tokens: np.ndarray, sizes: np.ndarray, paths: np.ndarray, similarity: float) -> tuple:
+    """Places of the shingles that the paths sample, and the paths they lead to."""
+    h = mix(tokens ^ paths, 3)
     limit = np.minimum(1.0, 1 / (similarity * sizes)) * float(1 << 53)
     at = np.flatnonzero((h >> np.uint64(11)) < limit.astype(np.uint64))
-    return at, mix(h[at], 4).view(np.int64)
+    return at, mix(h[at], 4)
 
 
-def _lists(rows: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
+def _lists(rows: np.ndarray, values: pa.Array, n: int) -> pa.Array:
+    """The values of each row from 0 to n - 1 as a list."""
     order = np.argsort(rows, kind="stable")
     ends = np.searchsorted(rows[order], np.arange(n + 1))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[order], pa.int64()))
-
-
-def _shingle_sets(runs: int, similarity: float):
-    """For each text its distinct shingles (sorted 32-bit hashes), a 128-bit key of them, and its first paths."""
-    @F.arrow_udf("struct<shingles:binary,size:int,a:bigint,b:bigint,paths:array<bigint>>")
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.take(pa.array(order)))
+
+
+def _paths(tokens: np.ndarray, ends: np.ndarray, runs: int, levels: int, similarity: float) -> pa.Array:
+    """All path steps (level, parent, path) of each row's shingles; the parents of level 1 are the runs."""
+    n, size = len(ends) - 1, np.diff(ends)
+    found = []
+    for run in range(runs):
+        row, path = np.flatnonzero(size), np.repeat(mix(np.array([run], np.uint64), 5), np.count_nonzero(size))
+        for level in range(1, levels + 1):
+            count = size[row]
+            skip = np.cumsum(count) - count
+            place = np.repeat(ends[row] - skip, count) + np.arange(count.sum())
+            parent, row = np.repeat(path, count), np.repeat(row, count)
+            at, path = _sample(tokens[place], size[row], parent, similarity)
+            row = row[at]
+            found.append((row, np.full(len(at), level, np.int32), parent[at].view(np.int64), path.view(np.int64)))
+    rows, level, parent, path = (np.concatenate(x) for x in zip(*found, strict=True))
+    return _lists(rows, pa.StructArray.from_arrays([pa.array(level), pa.array(parent), pa.array(path)],
+                                                   ["level", "parent", "path"]), n)
+
+
+def _shingle_sets(runs: int, levels: int, similarity: float):
+    """For each text its distinct shingles (sorted 32-bit hashes), a 128-bit key of them, and its paths."""
+    steps = pa.list_(pa.struct([("level", pa.int32()), ("parent", pa.int64()), ("path", pa.int64())]))
+
+    @F.arrow_udf("struct<shingles:binary,size:int,a:bigint,b:bigint,"
+                 "steps:array<struct<level:int,parent:bigint,path:bigint>>>")
     def build(texts: pa.Array) -> pa.Array:
-        out = []
+        out = [pa.array([], pa.struct([("shingles", pa.binary()), ("size", pa.int32()), ("a", pa.int64()),
+                                       ("b", pa.int64()), ("steps", steps)]))]
         for block in words(texts):
             found, bounds = block.shingles(SHINGLE)
             found, n = found.astype(np.uint32), len(bounds) - 1
@@ -69,39 +93,19 @@ def _shingle_sets(runs: int, similarity: float):
             first[bounds[:-1][bounds[:-1] < len(found)]] = True
             ends = np.concatenate(([0], np.cumsum(first)))[bounds]
             found = found[first]
-            size = np.diff(ends)
-            row, wide = np.repeat(np.arange(n), size), found.astype(np.uint64)
-            keys = []
+            wide, keys = found.astype(np.uint64), []
             for seed in (1, 2):
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(wide, seed))))
-                keys.append((total[ends[1:]] - total[ends[:-1]]).view(np.int64))
-            picked = [(row[at], path) for at, path in (
-                _sample(wide, size[row], int(mix(np.array([r], np.uint64), 5)[0]), similarity) for r in range(runs))]
-            paths = _lists(np.concatenate([p[0] for p in picked]), np.concatenate([p[1] for p in picked]), n)
+                keys.append(pa.array((total[ends[1:]] - total[ends[:-1]]).view(np.int64)))
             packed = pa.Array.from_buffers(pa.binary(), n, [
                 None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(found)])
             out.append(pa.StructArray.from_arrays(
-                [packed, pa.array(size, pa.int32()), pa.array(keys[0]), pa.array(keys[1]), paths],
-                ["shingles", "size", "a", "b", "paths"]))
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct([
-            ("shingles", pa.binary()), ("size", pa.int32()), ("a", pa.int64()), ("b", pa.int64()),
-            ("paths", pa.list_(pa.int64()))]))
+                [packed, pa.array(np.diff(ends), pa.int32()), *keys, _paths(wide, ends, runs, levels, similarity)],
+                fields=list(out[0].type)))
+        return pa.concat_arrays(out)
     return build
 
 
-def _extend(similarity: float):
-    """The paths that go on from each given path of a shingle set."""
-    @F.arrow_udf("array<bigint>")
-    def extend(shingles: pa.Array, paths: pa.Array) -> pa.Array:
-        out = []
-        for packed, given in zip(shingles, paths, strict=True):
-            tokens = np.frombuffer(packed.as_buffer(), np.uint32).astype(np.uint64)
-            out.append(np.concatenate([_sample(tokens, np.full(len(tokens), len(tokens)), np.uint64(p % (1 << 64)),
-                                               similarity)[1] for p in given.as_py()]))
-        return pa.array(out, pa.list_(pa.int64()))
-    return extend
-
-
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Number of shared shingles for all pairs of sets."""
     if len(sets) == 2:
@@ -175,8 +179,8 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray
         yield gather(held)
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, levels: int = 3,
-                    bucket_size: int = 400) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, levels: int = 2,
+                    bucket_size: int = 1000) -> DataFrame:
     """(doc_id, class_id, n_links) for every row of ``docs`` that has a doc_id.
 
     ``n_links`` counts the other rows whose five-word shingle sets have at
@@ -191,17 +195,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     path = new_run_dir(spark, "shingle-sets")
     runs = runs_needed(similarity, levels, recall)
     (docs.where("doc_id IS NOT NULL").select("doc_id", F.monotonically_increasing_id().alias("row"),
-                                             _shingle_sets(runs, similarity)("text").alias("s"))
+                                             _shingle_sets(runs, levels, similarity)("text").alias("s"))
      .select("doc_id", "row", "s.*").write.parquet(path))
     rows = spark.read.parquet(path)
     # Rows with equal shingle sets become one node, named after its first row.
     named = rows.where("size > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.count("*").alias("copies")).checkpoint()
     sets = rows.join(named.select("node", "copies"), F.col("row") == F.col("node"))
 
-    open_paths = sets.select("node", F.explode("paths").alias("path"))
-    closed = None
+    steps = sets.select("node", F.explode("steps").alias("s")).select("node", "s.*")
+    open_paths, closed = steps.where("level = 1"), None
     for level in range(1, levels + 1):
-        open_paths = open_paths.distinct().checkpoint()
+        open_paths = open_paths.select("node", "path").distinct().checkpoint()
         # Buckets with the same members are the same work, so one of them is enough.
         buckets = (open_paths.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"))
                    .where("n > 1").groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n").checkpoint())
@@ -211,9 +215,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         large = buckets.where(F.col("n") > bucket_size)
         if level == levels or large.isEmpty():
             break
-        given = open_paths.join(large, "path").groupBy("node").agg(F.collect_list("path").alias("given"))
-        open_paths = given.join(sets.select("node", "shingles"), "node").select(
-            "node", F.explode(_extend(similarity)("shingles", "given")).alias("path"))
+        open_paths = steps.where(F.col("level") == level + 1).join(large.select(F.col("path").alias("parent")), "parent")
     closed = closed.checkpoint()
 
     blocks = F.ceil(F.col("n") / bucket_size).cast("int")
