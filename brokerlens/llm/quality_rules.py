@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlens.llm.native_text import SPACE, let, read
-from brokerlens.paths import new_run_dir, work_root
+from brokerlens.paths import work_root
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -131,28 +131,26 @@ def learn(voted: DataFrame, names: list[str], max_false_alarm: float = 0.0005, r
 def judge(measured: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """``measured`` with ``quality`` (probability of a good document), ``base_failed`` and ``kept``.
 
-    Takes what ``measure`` returns, less any columns that the caller no longer
-    needs; it is stored once, so that texts are measured in a single pass.
+    Takes what ``measure`` returns.  Texts are measured twice, to learn and to
+    judge; storing the measured rows instead would copy the corpus.
     Documents with fewer than ten words, or with over a fifth of their words
     in repeated windows, fail whatever the votes say.  Null and empty texts
     fail.  Repeated rows are judged alike; an empty table stays empty.
     Columns that bear the names of the new ones are replaced.
     """
-    spark, named = measured.sparkSession, votes()
-    path = new_run_dir(spark, "quality")
-    measured.withColumns(named).write.parquet(path)
-    stored = spark.read.parquet(path)
-    params = learn(stored.select(*named), list(named))
+    named = votes()
+    voted = measured.withColumns(named)
+    params = learn(voted.select(*named), list(named))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     quality = 1 / (1 + F.exp(-_log_odds(params, list(named))))
-    return (stored.withColumns({"quality": quality, "base_failed": failed})
+    return (voted.withColumns({"quality": quality, "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability)).drop(*named))
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    return judge(measure(docs).drop("text")).select(
+    return judge(measure(docs)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "quality")

@@ -200,10 +200,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     rows = spark.read.parquet(path)
     # Rows with equal shingle sets become one node, named after its first row.
     named = rows.where("size > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.count("*").alias("copies")).checkpoint()
-    sets = rows.join(named.select("node", "copies"), F.col("row") == F.col("node"))
 
-    steps = sets.select("node", F.explode("steps").alias("s")).select("node", "s.*")
-    open_paths, closed = steps.where("level = 1"), None
+    def steps(level: int) -> DataFrame:
+        """Rows (node, parent, path).  Only this level's steps are shuffled, and copies of a node are left out."""
+        own = rows.select("row", F.filter("steps", lambda s: s["level"] == level).alias("s"))
+        if level == 1:  # its parents are the runs
+            own = own.select("row", F.transform("s", lambda s: s["path"]).alias("s"))
+            return own.join(named, F.col("row") == F.col("node")).select("node", F.explode("s").alias("path"))
+        return own.join(named, F.col("row") == F.col("node")).select("node", F.inline("s"))
+
+    open_paths, closed = steps(1), None
     for level in range(1, levels + 1):
         open_paths = open_paths.select("node", "path").distinct().checkpoint()
         # Buckets with the same members are the same work, so one of them is enough.
@@ -215,7 +221,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         large = buckets.where(F.col("n") > bucket_size)
         if level == levels or large.isEmpty():
             break
-        open_paths = steps.where(F.col("level") == level + 1).join(large.select(F.col("path").alias("parent")), "parent")
+        open_paths = steps(level + 1).join(large.select(F.col("path").alias("parent")), "parent")
     closed = closed.checkpoint()
 
     blocks = F.ceil(F.col("n") / bucket_size).cast("int")
@@ -225,7 +231,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("path", "node", "block", F.least("block", "other").alias("low"),
                        F.greatest("block", "other").alias("high"))
-               .join(sets.select("node", "copies", "shingles").join(mine, "node"), "node")
+               .join(named.select("node", "copies").join(mine, "node")
+                     .join(rows.select(F.col("row").alias("node"), "shingles"), "node"), "node")
                .repartition("path", "low", "high").sortWithinPartitions("path", "low", "high"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

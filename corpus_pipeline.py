@@ -8,11 +8,15 @@ a lost executor costs a reread and not the stages before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlens.llm import decontamination, mixing, quality_rules, sharding, similarity_join
 from brokerlens.llm.native_text import read
 from brokerlens.paths import new_run_dir
 
+#: Up to this many ids are broadcast, which spares a shuffle of all texts; more are joined by shuffling.
+BROADCAST_IDS = 2_000_000
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -22,7 +26,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are near copies of each other keep the one with the smallest id."""
     classes = similarity_join.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(classes.where("class_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = classes.where("class_id != doc_id").select("doc_id").distinct().checkpoint()
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
