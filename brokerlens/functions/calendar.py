@@ -21,6 +21,11 @@ TUE_FRI = (3, 4, 5, 6)
 SAT_SUN_MON = (7, 1, 2)
 
 
+def ntz(moment: dt.datetime):
+    """A timestamp literal without time zone, the same in every session zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def add_months(d: dt.date, n: int) -> dt.date:
     """``d`` plus ``n`` months, clamped to the month's last day (like ``DATEADD``)."""
     y, m = divmod(d.month - 1 + n, 12)

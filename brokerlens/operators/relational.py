@@ -156,8 +156,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_i
     j = target.join(src, keys, "left")
     matched = F.col("_n").isNotNull()
     if on_duplicate == "fail":
-        matched = F.when(F.col("_n") > 1, F.raise_error(F.lit("several source rows match one target row"))
-                         .cast("boolean")).otherwise(matched)
+        # A filter runs even for queries that need no column of the result, such as a count.
+        j = j.where(F.when(F.col("_n") > 1, F.raise_error(F.lit("several source rows match one target row"))
+                           .cast("boolean")).otherwise(True))
     cond = matched if update_if is None else matched & F.coalesce(update_if, F.lit(False))
     updated = j.select(*[
         F.when(cond, F.col(f"src_{assignments[c]}")).otherwise(F.col(c)).alias(c) if c in assignments

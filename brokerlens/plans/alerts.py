@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerlens import defaults
-from brokerlens.functions.calendar import MON_FRI, add_months, holiday_frame, is_business_day
+from brokerlens.functions.calendar import MON_FRI, add_months, holiday_frame, is_business_day, ntz
 from brokerlens.functions.exprs import (
     first_name,
     format_percent,
@@ -326,7 +326,7 @@ def pending_recipients(app_users: DataFrame, headers: DataFrame, now: dt.datetim
                        alert_id: int = defaults.ALERT_ID) -> DataFrame:
     """Users with a phone and no header of ``alert_id`` dated today or later."""
     today = dt.datetime.combine(now.date(), dt.time())
-    sent = headers.where((F.col("alert_id") == alert_id) & (F.col("reference_at") >= F.lit(today)))
+    sent = headers.where((F.col("alert_id") == alert_id) & (F.col("reference_at") >= ntz(today)))
     return app_users.where(F.col("phone").isNotNull()).select("user_id").join(
         sent.select("user_id"), "user_id", "left_anti")
 
@@ -342,8 +342,8 @@ def publication_headers(recipients: DataFrame, now: dt.datetime, alert_id: int =
         F.col("user_id").cast("int"),
         F.lit(title).alias("title"),
         F.lit(template).alias("template"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
-        F.lit(reference_at).cast("timestamp_ntz").alias("reference_at"),
+        ntz(now).alias("created_at"),
+        ntz(reference_at).alias("reference_at"),
         F.lit(1).alias("active"),
     )
 
@@ -423,7 +423,7 @@ def run_inactivity_alert(spark: SparkSession, t: Tables, outbox: Outbox, now: dt
     """One alert run: write missing variable sets, then append missing headers.
 
     Targets are the new headers of ``now`` plus any header already written
-    today whose variables are missing (left by a stopped run).  Variables go
+    today that lacks some of its variables (left by a stopped run).  Variables go
     first, replaced by publication id; headers last, appended, so a rerun
     finds the same recipients and never writes a header twice.  Returns the
     headers appended by this run.
@@ -433,9 +433,11 @@ def run_inactivity_alert(spark: SparkSession, t: Tables, outbox: Outbox, now: dt
     new = alert_publication_headers(t.app_users, outbox.headers(), now, holidays).checkpoint(eager=True)
     today = dt.datetime.combine(now.date(), dt.time())
     written_today = outbox.appended_headers().where(
-        (F.col("alert_id") == defaults.ALERT_ID) & (F.col("reference_at") >= F.lit(today)))
-    unfinished = written_today.join(outbox.variables().select("publication_id").distinct(),
-                                    "publication_id", "left_anti")
+        (F.col("alert_id") == defaults.ALERT_ID) & (F.col("reference_at") >= ntz(today)))
+    bound = {i for i, _, _ in ALERT_BINDINGS}
+    complete = (outbox.variables().where((F.col("reference_date") >= F.lit(now.date())) & F.col("variable_id").isin(bound))
+                .groupBy("publication_id").agg(F.count_distinct("variable_id").alias("n")).where(F.col("n") == len(bound)))
+    unfinished = written_today.join(complete, "publication_id", "left_anti")
     targets = new.select("publication_id", "user_id", "reference_at").unionByName(
         unfinished.select("publication_id", "user_id", "reference_at")).distinct().checkpoint(eager=True)
     if targets.isEmpty():

@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 from brokerlens import defaults
 from brokerlens.sources.tables import Tables
 
-HLL_RSD = 0.01
+HLL_LOG_SIZE = 12
 QUANTILE_ACCURACY = 10000
 MUST_LIST_SHARE = 0.01
 MUST_NOT_LIST_SHARE = 0.005
 
 
-def approx_quoting_groups(daily_quotes: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
+def approx_quoting_groups(daily_quotes: DataFrame, log_size: int = HLL_LOG_SIZE) -> DataFrame:
     rows = daily_quotes.where(F.col("effort_quotes") > 0)
     return rows.groupBy("advisor_code", F.trunc("quote_date", "month").alias("bucket")).agg(
-        F.approx_count_distinct("tax_root", rsd).cast("double").alias("groups_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("tax_root", log_size)).cast("double").alias("groups_estimate"))
 
 
 def approx_ticket_quantiles(premium_monthly: DataFrame, as_of: dt.date,
@@ -46,7 +46,7 @@ def approx_ticket_quantiles(premium_monthly: DataFrame, as_of: dt.date,
 
 def heavy_quoting_brokers(daily_quotes: DataFrame) -> DataFrame:
     per = daily_quotes.groupBy("broker_id").agg(F.sum("effort_quotes").alias("s"))
-    total = daily_quotes.agg(F.sum("effort_quotes").alias("t")).scalar()
+    total = per.agg(F.sum("s").alias("t")).scalar()
     share = (F.col("s") / total).alias("share_estimate")
     cut = (MUST_LIST_SHARE + MUST_NOT_LIST_SHARE) / 2
     return per.where(F.col("s").isNotNull()).select("broker_id", share).where(F.col("share_estimate") >= cut)

@@ -234,7 +234,8 @@ def _sfx(p: str) -> str:
 def _premium_history(premium_monthly: DataFrame, as_of: dt.date) -> DataFrame:
     m = as_of.replace(day=1)
     periods = {p: r for p, r in comparison_periods(as_of).items() if p != "m"}
-    scan = (dt.date(m.year - 1, 1, 1), add_months(m, -1))
+    # Year to date ends last month, but in January it is January itself.
+    scan = (dt.date(m.year - 1, 1, 1), max(last for _, last in periods.values()))
     return _period_sums(premium_monthly, {c: c for c in PREMIUM_MEASURES}, periods, _sfx, scan)
 
 

@@ -23,7 +23,7 @@ from brokerlens import defaults
 from brokerlens.functions.exprs import growth_pct, safe_ratio
 from brokerlens.functions.sqltext import growth_sql, safe_ratio_sql
 from brokerlens.paths import new_run_dir
-from brokerlens.sinks.parquet import LoadAudit, read_partitioned, replace_period
+from brokerlens.sinks.parquet import LoadAudit, path_exists, read_partitioned, replace_period
 from brokerlens.sources.tables import Tables
 
 DIMENSIONS = [
@@ -119,9 +119,34 @@ def portfolio_scorecard(life_portfolio: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+AUDIT_SCHEMA = "load_no int, ref_month date, rows_deleted bigint, rows_inserted bigint"
+
+
+def read_load_audit(spark: SparkSession, path: str) -> DataFrame:
+    """One row per load of the scorecard table at ``path``, numbered in load order."""
+    audit = f"{path.rstrip('/')}_audit"
+    return spark.read.schema(AUDIT_SCHEMA).parquet(audit) if path_exists(spark, audit) else spark.createDataFrame(
+        [], AUDIT_SCHEMA)
+
+
 def load_scorecard(spark: SparkSession, scorecard: DataFrame, path: str, as_of: dt.date) -> LoadAudit:
-    """Replace ``as_of``'s month of the scorecard table at ``path`` (created if missing)."""
-    return replace_period(spark, scorecard, path, SCORECARD_SCHEMA, "ref_month", as_of.replace(day=1))
+    """Replace ``as_of``'s month of the scorecard table at ``path`` (created if missing) and record the load."""
+    month = as_of.replace(day=1)
+    load = replace_period(spark, scorecard, path, SCORECARD_SCHEMA, "ref_month", month)
+    number = (read_load_audit(spark, path).agg(F.max("load_no")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, month, load.deleted, load.inserted)], AUDIT_SCHEMA).coalesce(1).write.mode(
+        "append").parquet(f"{path.rstrip('/')}_audit")
+    return load
+
+
+def scorecard_load_audit_job(spark: SparkSession, base_dir: str, reload: tuple[dt.date, ...] = ()) -> DataFrame:
+    """Load every month, then ``reload`` (the newest month by default) again, and read the stored audit."""
+    t = Tables(spark, base_dir)
+    lo, hi = t.life_portfolio.agg(F.min("ref_month"), F.max("ref_month")).first()
+    path = new_run_dir(spark, "scorecard-loads")
+    for month in [*_months(lo, hi), *(sorted(reload) or [hi])] if lo else []:
+        load_scorecard(spark, portfolio_scorecard(t.life_portfolio, month), path, month)
+    return read_load_audit(spark, path)
 
 
 def read_scorecard(spark: SparkSession, path: str) -> DataFrame:
@@ -186,8 +211,6 @@ def rebuild_scorecard_history(
     as an operator stopping the job would.
     """
     progress = f"{path.rstrip('/')}_progress"
-    from brokerlens.sinks.parquet import path_exists
-
     done: set[dt.date] = set()
     if path_exists(spark, progress):
         done = {r.ref_month for r in spark.read.schema(_PROGRESS_SCHEMA).parquet(progress)

@@ -73,9 +73,10 @@ def replace_period(
 ) -> LoadAudit:
     """Replace partition ``part_col = value`` of the table at ``path`` with ``df``.
 
-    Rows of ``df`` are cast to the table's types.  The partition folder is
-    overwritten as a whole, so an empty ``df`` clears the month and other
-    months are never touched.  Returns the rows deleted and inserted.
+    Rows of ``df`` are cast to the table's types.  New files are staged and
+    take the place of the old ones when all are written, so a load that stops
+    midway leaves the old rows readable.  An empty ``df`` clears the partition;
+    others are never touched.  Returns the rows deleted and inserted.
     """
     ensure_table(spark, path, schema)
     target = partition_path(path, part_col, value)
@@ -88,8 +89,12 @@ def replace_period(
     types = {f.name: f.dataType for f in schema.fields}
     out = df.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
     obs = Observation("load")
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+    (out.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn(part_col, F.lit(value).cast(types[part_col]))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
     inserted = int(obs.get.get("rows", 0)) if obs.get else 0
+    if deleted and not inserted:
+        spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part_col])).write.mode(
+            "overwrite").parquet(target)
     return LoadAudit(_value_text(value), deleted, inserted)
 
 

@@ -17,7 +17,7 @@ _S = T.StringType()
 _L = T.LongType()
 _I = T.IntegerType()
 _D = T.DateType()
-_TS = T.TimestampType()
+_TS = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
 
 _ORG = [
