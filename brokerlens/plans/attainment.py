@@ -364,11 +364,12 @@ def advisor_service_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_premium_keys_job(spark, base_dir, as_of=defaults.AS_OF):
-    return missing_premium_keys(Tables(spark, base_dir, persist_shared=True), as_of)
+    # Nothing is stored here, so Spark drops the period sums that only the mart reads.
+    return missing_premium_keys(Tables(spark, base_dir), as_of)
 
 
 def attainment_spine_job(spark, base_dir, as_of=defaults.AS_OF):
-    return attainment_spine(Tables(spark, base_dir, persist_shared=True), as_of)
+    return attainment_spine(Tables(spark, base_dir), as_of)
 
 
 def hierarchy_backfill(premium_monthly: DataFrame, hierarchy_history: DataFrame, as_of: dt.date) -> DataFrame:

@@ -2,19 +2,18 @@
 
 * ``renewal_index_projection``: the projected renewal conversion percentage
   per territory and month, used by the net budget gap.  For month M it fits a
-  least-squares line through the territory's monthly renewal rates of the
-  twelve months before M and reads it at M (the pooled rate when fewer than
-  two months exist), clipped to 0..100.
+  weighted least-squares line through the territory's monthly renewal rates
+  before M and reads it at M, clipped to 0..100.
 * ``premium_projection_model``: month-end auto premium per broker and sector
-  from partial-month history.  The model learns, per broker and sector, the
-  ratio of month-end premium to the quote effort of the month's first days
-  (days 1..d, d = the run date's day) over earlier months, backs off to the
-  sector-wide ratio when a broker has too little history, and applies it to
-  the run month's partial quote effort.
-
-Both are windows and aggregates over pre-aggregated monthly rows (a few dozen
-months per territory or broker), so they scale with the number of keys, not
-with fact rows; no data passes through Python.
+  from partial-month history.  A broker's usual month is scaled by how its
+  early quotes compare with the usual, as strongly as the sector's history
+  says that premium follows early quotes, and blended with what the sector
+  earns per early quote.  The blend leans on the sector while a broker has
+  little history of its own.
+
+All history counts, older months less: a month's weight halves every
+``HALF_LIFE`` months.  Both are aggregates that combine before they shuffle, so
+they scale with the number of keys; no data passes through Python.
 """
 
 from __future__ import annotations
@@ -28,12 +27,17 @@ from brokerlens import defaults
 from brokerlens.functions.exprs import norm_key
 from brokerlens.sources.tables import Tables
 
-TRAINING_MONTHS = 12
-MIN_BROKER_MONTHS = 3
+#: Months after which a month counts half as much.
+HALF_LIFE = 12.0
+#: The sector's premium per early quote weighs as much as this many of the broker's latest months.
+SECTOR_MONTHS = 0.5
+#: Weight of the assumption that premium follows early quotes one to one; it decides where history says nothing.
+PROPORTIONAL = 0.01
 
 
 def _month_index(c: str) -> F.Column:
-    return (F.year(c) * 12 + F.month(c) - 1).cast("double")
+    """Months since January 2000."""
+    return ((F.year(c) - 2000) * 12 + F.month(c) - 1).cast("double")
 
 
 def monthly_territory_renewals(renewals_monthly: DataFrame, hierarchy_history: DataFrame) -> DataFrame:
@@ -52,41 +56,27 @@ def monthly_territory_renewals(renewals_monthly: DataFrame, hierarchy_history: D
 
 
 def renewal_index_projection(renewals_monthly: DataFrame, hierarchy_history: DataFrame,
-                             window_months: int = TRAINING_MONTHS) -> DataFrame:
+                             half_life: float = HALF_LIFE) -> DataFrame:
     monthly = monthly_territory_renewals(renewals_monthly, hierarchy_history).where(
         F.col("territory_code").isNotNull())
     m = monthly.select(
         "territory_code", "ref_month", _month_index("ref_month").alias("x"),
-        F.when(F.col("expected") > 0, F.col("renewed") / F.col("expected") * 100).alias("y"),
-        "renewed", "expected")
+        F.when(F.col("expected") > 0, F.col("renewed") / F.col("expected") * 100).alias("y"))
     # Project one month past the last observed month too.
-    nxt = m.groupBy("territory_code").agg(F.max("ref_month").alias("last")).select(
-        "territory_code", F.add_months("last", 1).alias("ref_month"))
-    nxt = nxt.select("territory_code", "ref_month", _month_index("ref_month").alias("x"),
-                     F.lit(None).cast("double").alias("y"), F.lit(None).cast("bigint").alias("renewed"),
-                     F.lit(None).cast("bigint").alias("expected"))
-    rows = m.unionByName(nxt)
-    w = Window.partitionBy("territory_code").orderBy("x").rangeBetween(-window_months, -1)
-    has = F.col("y").isNotNull()
-    fit = rows.select(
-        "territory_code", "ref_month",
-        F.count("y").over(w).alias("n"), F.sum(F.when(has, F.col("x"))).over(w).alias("sx"),
-        F.sum("y").over(w).alias("sy"), F.sum(F.col("x") * F.col("y")).over(w).alias("sxy"),
-        F.sum(F.when(has, F.col("x") * F.col("x"))).over(w).alias("sxx"),
-        F.sum("renewed").over(w).alias("r"), F.sum("expected").over(w).alias("e"),
-    ).where(F.col("n") > 0)
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("n") >= 2) & (den != 0),
-                   (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    pooled = F.when(F.col("e") > 0, F.col("r") / F.col("e") * 100)
-    x_at = _month_index("ref_month")
-    line = (F.col("sy") - F.col("_slope") * F.col("sx")) / F.col("n") + F.col("_slope") * x_at
-    est = F.when(F.col("n") >= 2, line).otherwise(pooled)
-    return fit.withColumn("_slope", slope).select(
-        "territory_code", "ref_month",
-        F.least(F.greatest(est, F.lit(0.0)), F.lit(100.0)).cast("decimal(18,2)").alias("projected_rate"),
-        F.col("n").cast("int").alias("training_months"),
-    ).where(F.col("projected_rate").isNotNull())
+    nxt = m.groupBy("territory_code").agg(F.add_months(F.max("ref_month"), 1).alias("ref_month")).select(
+        "territory_code", "ref_month", _month_index("ref_month").alias("x"), F.lit(None).cast("double").alias("y"))
+    before = Window.partitionBy("territory_code").orderBy("x").rangeBetween(Window.unboundedPreceding, -1)
+    x, y = F.col("x"), F.col("y")
+    # Only the ratios of the weights matter, so they may grow with time instead of fading with age.
+    weight = F.when(y.isNotNull(), F.pow(F.lit(2.0), x / half_life))
+    fit = m.unionByName(nxt).select("territory_code", "ref_month", "x", F.count("y").over(before).alias("n"), *[
+        F.sum(weight * v).over(before).alias(name)
+        for name, v in (("w", F.lit(1.0)), ("wx", x), ("wy", y), ("wxy", x * y), ("wxx", x * x))]).where("n > 0")
+    slope = F.when(F.col("n") >= 2, F.expr("(w * wxy - wx * wy) / (w * wxx - wx * wx)")).otherwise(0.0)
+    line = F.col("wy") / F.col("w") + slope * (x - F.col("wx") / F.col("w"))
+    return fit.select("territory_code", "ref_month",
+                      F.least(F.greatest(line, F.lit(0.0)), F.lit(100.0)).cast("decimal(18,2)").alias("projected_rate"),
+                      F.col("n").cast("int").alias("training_months"))
 
 
 def renewal_index_projection_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,37 +84,62 @@ def renewal_index_projection_job(spark: SparkSession, base_dir: str) -> DataFram
     return renewal_index_projection(t.renewals_monthly, t.hierarchy_history)
 
 
+def _total_weight(months: F.Column, half_life: float) -> F.Column:
+    """Weight of the last ``months`` months together."""
+    step = 2 ** (-1 / half_life)
+    return step * (1 - F.pow(F.lit(step), months)) / (1 - step)
+
+
 def premium_projection_model(premium_monthly: DataFrame, daily_quotes: DataFrame, as_of: dt.date,
-                             training_months: int = TRAINING_MONTHS) -> DataFrame:
-    """Projected month-end premium per broker and sector for ``as_of``'s month."""
-    m = as_of.replace(day=1)
-    cutoff_day = as_of.day
-    lo = F.add_months(F.lit(m), -training_months)
-    premium = premium_monthly.where((F.col("ref_month") >= lo) & (F.col("ref_month") < F.lit(m))).groupBy(
-        "broker_id", norm_key("sector_name").alias("sector_key"), "ref_month").agg(
-        F.sum("premium_total").alias("premium"))
-    q = daily_quotes.where((F.col("quote_date") >= lo) & (F.dayofmonth("quote_date") <= cutoff_day)
-                           & (F.col("quote_date") <= F.lit(as_of)))
-    partial = q.groupBy("broker_id", norm_key("sector_name").alias("sector_key"),
-                        F.trunc("quote_date", "month").alias("ref_month")).agg(
-        F.sum(F.coalesce("effort_quotes", F.lit(0))).alias("effort"))
-    train = premium.join(partial.where(F.col("ref_month") < F.lit(m)), ["broker_id", "sector_key", "ref_month"])
-    per_key = train.groupBy("broker_id", "sector_key").agg(
-        F.sum("premium").alias("p"), F.sum("effort").alias("e"), F.count(F.lit(1)).alias("months"))
-    per_sector = train.groupBy("sector_key").agg(F.sum("premium").alias("sp"), F.sum("effort").alias("se"))
-    cur = partial.where(F.col("ref_month") == F.lit(m)).select("broker_id", "sector_key", F.col("effort").alias("now"))
-    j = cur.join(per_key, ["broker_id", "sector_key"], "left").join(per_sector, "sector_key", "left")
-    broker_ratio = F.when((F.col("months") >= MIN_BROKER_MONTHS) & (F.col("e") > 0),
-                          F.col("p").cast("double") / F.col("e"))
-    sector_ratio = F.when(F.col("se") > 0, F.col("sp").cast("double") / F.col("se"))
-    ratio = F.coalesce(broker_ratio, sector_ratio)
-    return j.select(
-        "broker_id", "sector_key", F.lit(m).alias("ref_month"), F.col("now").cast("bigint").alias("partial_effort"),
-        ratio.alias("premium_per_effort"),
-        F.when(broker_ratio.isNotNull(), F.lit("broker")).when(sector_ratio.isNotNull(), F.lit("sector"))
-        .otherwise(F.lit("none")).alias("model_level"),
-        (F.col("now") * ratio).cast("decimal(18,2)").alias("projected_premium"),
-    )
+                             half_life: float = HALF_LIFE) -> DataFrame:
+    """Projected month-end premium for ``as_of``'s month.
+
+    One row per broker and sector with premium in an earlier month or quotes
+    up to ``as_of``'s day of this or an earlier month.  A month without rows
+    counts as zero from the key's first month on.
+    """
+    m, key = F.lit(as_of.replace(day=1)), ["broker_id", "sector_key"]
+    sector = norm_key("sector_name").alias("sector_key")
+    early = daily_quotes.where((F.col("quote_date") <= F.lit(as_of)) & (F.dayofmonth("quote_date") <= as_of.day))
+    months = premium_monthly.where(F.col("ref_month") < m).select(
+        "broker_id", sector, "ref_month", F.col("premium_total").alias("premium"), F.lit(0).alias("quotes")
+    ).unionByName(early.select(
+        "broker_id", sector, F.trunc("quote_date", "month").alias("ref_month"),
+        F.lit(0).cast("decimal(18,2)").alias("premium"), F.col("effort_quotes").alias("quotes"))
+    ).groupBy(*key, "ref_month").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c)
+                                       for c in ("premium", "quotes")])
+    # Premium may reach further back than the quotes; only months with both tell how one follows the other.
+    quoted = F.months_between(m, F.trunc(early.agg(F.min("quote_date")).scalar(), "month"))
+    age, p, q = F.months_between(m, "ref_month"), F.col("premium"), F.col("quotes")
+    weight = F.when(age > 0, F.pow(F.lit(2.0), -age / half_life)).otherwise(0.0)
+    both = F.when(age <= quoted, weight).otherwise(0.0)
+    keys = months.groupBy(*key).agg(
+        F.max(age).alias("age"), F.sum(F.when(age == 0, q).otherwise(0.0)).alias("now"), F.sum(weight * p).alias("p"),
+        F.sum(both * p).alias("bp"), F.sum(both * q).alias("bq"), F.sum(both * p * q).alias("bpq"),
+        F.sum(both * q * q).alias("bqq"))
+    keys = keys.withColumns({
+        "w": _total_weight(F.col("age"), half_life),
+        "bw": _total_weight(F.least(F.col("age"), F.coalesce(quoted, F.lit(0))), half_life)})
+    keys = keys.withColumns({"usual_premium": F.when(F.col("w") > 0, F.col("p") / F.col("w")),
+                             "usual_quotes": F.when(F.col("bw") > 0, F.col("bq") / F.col("bw"))})
+    # Least squares of the relative change of premium on that of early quotes, pooled over the sector's brokers.
+    known = F.col("bq") * F.col("bp") > 0
+    scale = F.col("bq") * F.col("bp") / F.col("bw") * PROPORTIONAL
+    together = F.col("bpq") - F.col("bp") * F.col("bq") / F.col("bw")
+    alone = (F.col("bqq") - F.col("bq") * F.col("bq") / F.col("bw")) * F.col("bp") / F.col("bq")
+    sectors = keys.groupBy(F.col("sector_key").alias("_s")).agg(
+        (F.sum(F.when(known, together + scale)) / F.sum(F.when(known, alone + scale))).alias("response"),
+        F.when(F.sum("bq") > 0, F.sum("bp") / F.sum("bq")).alias("premium_per_quote"))
+    response = F.least(F.greatest(F.coalesce("response", F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
+    own = F.col("usual_premium") * F.when(
+        F.col("usual_quotes") > 0, 1 + response * (F.col("now") / F.col("usual_quotes") - 1)).otherwise(1.0)
+    of_sector = F.coalesce(F.col("premium_per_quote") * F.col("now"), own, F.lit(0.0))
+    projected = (F.col("w") * F.coalesce(own, F.lit(0.0)) + SECTOR_MONTHS * of_sector) / (F.col("w") + SECTOR_MONTHS)
+    return keys.join(sectors, F.col("sector_key").eqNullSafe(F.col("_s")), "left").select(
+        "broker_id", "sector_key", m.alias("ref_month"), F.col("now").cast("bigint").alias("partial_effort"),
+        F.col("usual_quotes").alias("usual_effort"), F.col("usual_premium").cast("decimal(18,2)").alias("usual_premium"),
+        F.when(F.col("p") != 0, "broker").otherwise("sector").alias("model_level"),
+        projected.cast("decimal(18,2)").alias("projected_premium"))
 
 
 def premium_projection_model_job(spark: SparkSession, base_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:

@@ -26,11 +26,21 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
 
 
 def duplicate_counts(name: str, df: DataFrame) -> DataFrame:
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return grouped.agg(F.sum("_c").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
-        F.lit(name).alias("table_name"), F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
-        F.col("distinct_rows").cast("long"),
-        (F.coalesce("total_rows", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"))
+    """All, distinct and repeated rows of one table.
+
+    Only row hashes are shuffled for the whole table; full rows are compared
+    where a hash repeats, so rows that merely share a hash stay apart.
+    """
+    # The hash skips nulls, so their places are hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    hashed = df.withColumn("_h", F.xxhash64(nulls, *df.columns))
+    per_hash = hashed.groupBy("_h").agg(F.count("*").alias("_n"))
+    alike = hashed.join(per_hash.where("_n > 1").select("_h"), "_h", "left_semi").distinct()
+    counts = per_hash.agg(F.sum("_n").alias("total"), F.count_if(F.col("_n") == 1).alias("single")).unionByName(
+        alike.agg(F.lit(0).cast("long").alias("total"), F.count("*").alias("single")))
+    total, distinct = F.coalesce(F.sum("total"), F.lit(0)), F.sum("single")
+    return counts.agg(total.alias("total_rows"), distinct.alias("distinct_rows"),
+                      (total - distinct).alias("repeated_rows")).select(F.lit(name).alias("table_name"), "*")
 
 
 def duplicate_row_report(t: Tables, tables=SOURCE_TABLES) -> DataFrame:
@@ -38,10 +48,11 @@ def duplicate_row_report(t: Tables, tables=SOURCE_TABLES) -> DataFrame:
 
 
 def _orphans(check: str, refs: DataFrame, col: str, targets: DataFrame) -> DataFrame:
-    r = refs.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    miss = r.join(targets.select(F.col(targets.columns[0]).alias("_v")).distinct(), "_v", "left_anti")
-    return miss.agg(F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("_v").alias("orphan_values")).select(
-        F.lit(check).alias("check_name"), F.col("orphan_rows").cast("long"), F.col("orphan_values").cast("long"))
+    """Rows and distinct values of ``col`` without a target; rows are counted per value before the join."""
+    values = refs.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count("*").alias("_n"))
+    miss = values.join(targets.select(F.col(targets.columns[0]).alias("_v")), "_v", "left_anti")
+    return miss.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"), F.count("*").alias("orphan_values")).select(
+        F.lit(check).alias("check_name"), "*")
 
 
 def orphan_references(t: Tables) -> DataFrame:

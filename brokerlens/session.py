@@ -23,6 +23,8 @@ CLUSTER_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Intermediates stored by checkpoint() are deleted once no job refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Single-machine runs: few partitions, same behaviour otherwise.

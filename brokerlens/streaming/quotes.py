@@ -9,8 +9,9 @@ batch size) with ``foreachBatch`` and keeps three stores:
   after a restart) is never added twice, and a late row simply lands in its
   own date partition: nothing is dropped for lateness.
 * ``month_totals``: effort and row count per (tax_root, advisor_code, quote
-  month).  The months a batch touches are recomputed from the stored rows and
-  overwritten, which is exact and idempotent under replay.
+  month), kept as one subtotal per ``ref_date``.  The dates a batch touches are
+  recomputed from their stored rows and overwritten, which is exact and
+  idempotent under replay; readers add the subtotals up.
 * ``silence``: per broker, its last day with quotes, last day seen and newest
   reference date, merged with ``max`` (idempotent, order-free) into hash
   buckets, so a batch rewrites only the buckets of the brokers it carries.
@@ -33,7 +34,7 @@ ROW_SCHEMA = SCHEMAS["daily_quotes"]
 TOTALS_SCHEMA = T.StructType([
     T.StructField("tax_root", T.StringType()), T.StructField("advisor_code", T.StringType()),
     T.StructField("effort", T.LongType()), T.StructField("row_count", T.LongType()),
-    T.StructField("bucket", T.DateType()),
+    T.StructField("bucket", T.DateType()), T.StructField("ref_date", T.DateType()),
 ])
 SILENCE_SCHEMA = T.StructType([
     T.StructField("broker_id", T.LongType()), T.StructField("last_active_date", T.DateType()),
@@ -63,10 +64,11 @@ class DailyQuoteStream:
 
     def month_totals(self) -> DataFrame:
         if not path_exists(self.spark, self.totals_path):
-            return self.spark.createDataFrame([], TOTALS_SCHEMA).select("tax_root", "advisor_code", "bucket",
-                                                                         "effort", "row_count")
-        df = self.spark.read.schema(TOTALS_SCHEMA).option("basePath", self.totals_path).parquet(self.totals_path)
-        return df.select("tax_root", "advisor_code", "bucket", "effort", "row_count")
+            df = self.spark.createDataFrame([], TOTALS_SCHEMA)
+        else:
+            df = self.spark.read.schema(TOTALS_SCHEMA).option("basePath", self.totals_path).parquet(self.totals_path)
+        return df.groupBy("tax_root", "advisor_code", "bucket").agg(
+            F.sum("effort").alias("effort"), F.sum("row_count").alias("row_count"))
 
     def silence_state(self) -> DataFrame:
         if not path_exists(self.spark, self.silence_path):
@@ -82,34 +84,27 @@ class DailyQuoteStream:
 
     # ---------------------------------------------------------------- batches
 
-    def _new_rows(self, batch: DataFrame) -> DataFrame:
-        distinct = batch.select(*[f.name for f in ROW_SCHEMA.fields]).distinct()
-        # A batch touches a few reference dates; as literals they prune the
-        # stored table to those date partitions before the EXCEPT.
-        dates = [r.ref_date for r in distinct.select("ref_date").distinct().collect()]
+    def _stored_rows_of(self, batch: DataFrame) -> DataFrame:
+        """Stored rows of the batch's reference dates.  Those are few; as literals they prune the other partitions."""
+        dates = [r.ref_date for r in batch.select("ref_date").distinct().collect()]
         known = [d for d in dates if d is not None]
         touched = F.col("ref_date").isin(known) if known else F.lit(False)
         if len(known) < len(dates):
             touched = touched | F.col("ref_date").isNull()
-        return distinct.subtract(self.rows().where(touched))
+        return self.rows().where(touched)
+
+    def _add_rows(self, batch: DataFrame) -> None:
+        distinct = batch.select(*[f.name for f in ROW_SCHEMA.fields]).distinct()
+        new = distinct.subtract(self._stored_rows_of(batch)).checkpoint(eager=True)
+        new.write.mode("append").partitionBy("ref_date").parquet(self.rows_path)
 
     def _update_totals(self, batch: DataFrame) -> None:
-        # The months a batch touches are few; as literal date ranges they reach
-        # the Parquet scan, so row groups of other months are skipped.
-        months = [r.bucket for r in batch.select(F.trunc("quote_date", "month").alias("bucket"))
-                  .where(F.col("bucket").isNotNull()).distinct().collect()]
-        if not months:
-            return
-        in_months = None
-        for m in months:
-            cond = F.col("quote_date").between(F.lit(m), F.last_day(F.lit(m)))
-            in_months = cond if in_months is None else in_months | cond
-        rows = self.rows().where(in_months).withColumn("bucket", F.trunc("quote_date", "month"))
-        totals = rows.groupBy("tax_root", "advisor_code", "bucket").agg(
+        totals = self._stored_rows_of(batch).groupBy(
+            "ref_date", "tax_root", "advisor_code", F.trunc("quote_date", "month").alias("bucket")).agg(
             F.coalesce(F.sum("effort_quotes"), F.lit(0)).cast("long").alias("effort"),
-            F.count(F.lit(1)).alias("row_count")).checkpoint(eager=True)
+            F.count(F.lit(1)).alias("row_count"))
         (totals.select(*[f.name for f in TOTALS_SCHEMA.fields]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.totals_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ref_date").parquet(self.totals_path))
 
     def _update_silence(self, batch: DataFrame) -> None:
         bucket = F.pmod(F.xxhash64("broker_id"), F.lit(SILENCE_BUCKETS)).cast("int")
@@ -126,10 +121,13 @@ class DailyQuoteStream:
          .option("partitionOverwriteMode", "dynamic").partitionBy("broker_bucket").parquet(self.silence_path))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._new_rows(batch).checkpoint(eager=True)
-        new.write.mode("append").partitionBy("ref_date").parquet(self.rows_path)
-        self._update_totals(batch)
-        self._update_silence(batch)
+        batch = batch.persist()
+        try:
+            self._add_rows(batch)
+            self._update_totals(batch)
+            self._update_silence(batch)
+        finally:
+            batch.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True):
         """Start consuming ``stream``; with ``available_now`` it stops once caught up."""

@@ -4,6 +4,7 @@ from decimal import Decimal as D
 import numpy as np
 from pyspark.sql import functions as F
 
+from brokerlens.functions.exprs import norm_key
 from brokerlens.plans import models as md
 from brokerlens.plans import targets as tg
 from brokerlens.plans import attainment as at
@@ -34,11 +35,10 @@ def test_renewal_projection_matches_brute_force_fit(spark):
     got = {r.ref_month: float(r.projected_rate) for r in md.renewal_index_projection(ren, hh).collect()}
     observed = [round(r * 10) / 10 for r in rates]
     for i, m in enumerate(months[1:] + [dt.date(2025, 7, 1)], start=1):
-        lo = max(0, i - 12)
-        x = np.array([mm.year * 12 + mm.month - 1 for mm in months[lo:i]], dtype=float)
-        y = np.array(observed[lo:i])
-        xm = m.year * 12 + m.month - 1
-        want = y[0] if len(y) == 1 else np.polyval(np.polyfit(x, y, 1), xm)
+        age = np.arange(i, 0, -1, dtype=float)
+        y = np.array(observed[:i])
+        # polyfit squares its weights, and a month's weight halves every twelve months.
+        want = y[0] if len(y) == 1 else np.polyval(np.polyfit(-age, y, 1, w=np.sqrt(0.5 ** (age / 12))), 0)
         assert abs(got[m] - min(max(want, 0), 100)) <= 0.006
 
 
@@ -59,6 +59,29 @@ def test_premium_projection_ratio(spark):
     assert (r[0].model_level, r[0].projected_premium) == ("broker", D("300.00"))
 
 
+def test_premium_projection_beats_last_month_on_unseen_months(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.1")
+    key = ["broker_id", "sector_key"]
+    premium = t.premium_monthly.groupBy("broker_id", norm_key("sector_name").alias("sector_key"), "ref_month").agg(
+        F.sum("premium_total").cast("double").alias("premium"))
+    ours = naive = 0.0
+    for month, last in ((dt.date(2025, 3, 1), dt.date(2025, 2, 1)), (dt.date(2025, 6, 1), dt.date(2025, 5, 1))):
+        projected = md.premium_projection_model(t.premium_monthly, t.daily_quotes, month.replace(day=14)).select(
+            *key, F.col("projected_premium").cast("double").alias("premium"))
+        assert projected.where("premium IS NULL").isEmpty()
+        earlier = premium.where(F.col("ref_month") < F.lit(month)).select(*key).distinct()
+        assert earlier.subtract(projected.select(*key)).isEmpty()
+
+        def error(guess):
+            actual = premium.where(F.col("ref_month") == F.lit(month)).select(*key, (-F.col("premium")).alias("premium"))
+            both = guess.select(*key, "premium").union(actual).groupBy(*key).agg(F.abs(F.sum("premium")).alias("e"))
+            return both.agg(F.sum("e")).first()[0]
+
+        ours += error(projected)
+        naive += error(premium.where(F.col("ref_month") == F.lit(last)))
+    assert ours < 0.9 * naive
+
+
 def test_target_attachment_repeats_on_every_line(spark, sf_mid):
     t = Tables(spark, sf_mid, persist_shared=True)
     as_of = dt.date(2025, 6, 14)
