@@ -9,9 +9,9 @@ batch size) with ``foreachBatch`` and keeps three stores:
   after a restart) is never added twice, and a late row simply lands in its
   own date partition: nothing is dropped for lateness.
 * ``month_totals``: effort and row count per (tax_root, advisor_code, quote
-  month), kept as one subtotal per ``ref_date``.  The dates a batch touches are
-  recomputed from their stored rows and overwritten, which is exact and
-  idempotent under replay; readers add the subtotals up.
+  month), kept as one subtotal per month of ``ref_date``.  The months a batch
+  touches are recomputed from their partitions of ``rows`` and overwritten,
+  which is exact and idempotent under replay; readers add the subtotals up.
 * ``silence``: per broker, its last day with quotes, last day seen and newest
   reference date, merged with ``max`` (idempotent, order-free) into hash
   buckets, so a batch rewrites only the buckets of the brokers it carries.
@@ -23,6 +23,8 @@ batch that was in flight, with the same result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,7 @@ ROW_SCHEMA = SCHEMAS["daily_quotes"]
 TOTALS_SCHEMA = T.StructType([
     T.StructField("tax_root", T.StringType()), T.StructField("advisor_code", T.StringType()),
     T.StructField("effort", T.LongType()), T.StructField("row_count", T.LongType()),
-    T.StructField("bucket", T.DateType()), T.StructField("ref_date", T.DateType()),
+    T.StructField("bucket", T.DateType()), T.StructField("ref_month", T.DateType()),
 ])
 SILENCE_SCHEMA = T.StructType([
     T.StructField("broker_id", T.LongType()), T.StructField("last_active_date", T.DateType()),
@@ -84,27 +86,30 @@ class DailyQuoteStream:
 
     # ---------------------------------------------------------------- batches
 
-    def _stored_rows_of(self, batch: DataFrame) -> DataFrame:
-        """Stored rows of the batch's reference dates.  Those are few; as literals they prune the other partitions."""
-        dates = [r.ref_date for r in batch.select("ref_date").distinct().collect()]
-        known = [d for d in dates if d is not None]
-        touched = F.col("ref_date").isin(known) if known else F.lit(False)
-        if len(known) < len(dates):
-            touched = touched | F.col("ref_date").isNull()
-        return self.rows().where(touched)
-
     def _add_rows(self, batch: DataFrame) -> None:
         distinct = batch.select(*[f.name for f in ROW_SCHEMA.fields]).distinct()
-        new = distinct.subtract(self._stored_rows_of(batch)).checkpoint(eager=True)
-        new.write.mode("append").partitionBy("ref_date").parquet(self.rows_path)
+        # A batch touches few reference dates; as literals they prune the stored table to those partitions.
+        dates = [r.ref_date for r in distinct.select("ref_date").distinct().collect()]
+        touched = F.col("ref_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = touched | F.col("ref_date").isNull()
+        new = distinct.subtract(self.rows().where(touched)).checkpoint(eager=True)
+        # Clustered by date, each date gets few files; adaptive execution splits a large date.
+        (new.hint("rebalance", F.col("ref_date")).write.mode("append").partitionBy("ref_date")
+         .parquet(self.rows_path))
 
     def _update_totals(self, batch: DataFrame) -> None:
-        totals = self._stored_rows_of(batch).groupBy(
-            "ref_date", "tax_root", "advisor_code", F.trunc("quote_date", "month").alias("bucket")).agg(
+        months = [r.m for r in batch.select(F.trunc("ref_date", "month").alias("m")).distinct().collect()]
+        touched = reduce(lambda a, b: a | b, [
+            F.col("ref_date").isNull() if m is None else F.col("ref_date").between(F.lit(m), F.last_day(F.lit(m)))
+            for m in months], F.lit(False))
+        totals = self.rows().where(touched).groupBy(
+            F.trunc("ref_date", "month").alias("ref_month"), "tax_root", "advisor_code",
+            F.trunc("quote_date", "month").alias("bucket")).agg(
             F.coalesce(F.sum("effort_quotes"), F.lit(0)).cast("long").alias("effort"),
             F.count(F.lit(1)).alias("row_count"))
         (totals.select(*[f.name for f in TOTALS_SCHEMA.fields]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("ref_date").parquet(self.totals_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ref_month").parquet(self.totals_path))
 
     def _update_silence(self, batch: DataFrame) -> None:
         bucket = F.pmod(F.xxhash64("broker_id"), F.lit(SILENCE_BUCKETS)).cast("int")
