@@ -3,8 +3,8 @@
 A text is scanned as it is; then every stretch that looks like URL escapes,
 Unicode escapes, base64 or compressed data is decoded into a further layer,
 which is scanned and searched for encodings in turn, until nothing new comes
-up.  Layers seen before are skipped, so encodings that lead back to
-themselves end.  Each character of a layer knows the stretch of the original
+up.  A layer that the same stretch gave before is skipped, so encodings that
+lead back to themselves end.  Each character of a layer knows the stretch of the original
 text that it comes from, and findings are reported there.
 """
 
@@ -27,8 +27,10 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _UNBROKEN = re.compile(r"[^\s\"'<>]+")
+_LINE = re.compile(r"[^\n]+")
 _URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
+_UNICODE_PART = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,layer:int>>"
 
@@ -116,8 +118,8 @@ def _decoded(layer: Layer, max_bytes: int) -> Iterator[Layer]:
             if new:
                 yield new
     if "\\u" in text:
-        for line in re.finditer(r"[^\n]*\\u[0-9A-Fa-f]{4}[^\n]*", text):
-            new = _replaced(layer, line.start(), line.end(), re.compile(r"(?:\\u[0-9A-Fa-f]{4})+"), _pairs)
+        for line in _LINE.finditer(text):
+            new = _replaced(layer, line.start(), line.end(), _UNICODE_PART, _pairs)
             if new:
                 yield new
     for m in _BASE64.finditer(text):
@@ -153,16 +155,17 @@ def scan(text: str, max_bytes: int = 1 << 26) -> list[tuple[int, int, int, int]]
     found = {(*m, 0) for m in matches(text)}
     taken = {m[:3] for m in found}
     work: list[tuple[Layer, int]] = [((text, None, None), 0)]
-    seen = {text}
+    seen = {(text, 0, len(text))}
     while work:
         layer, depth = work.pop()
         for new in _decoded(layer, max_bytes):
-            key = new[0]
+            # Equal layers at two places are two findings, so the place belongs to the key.
+            key = (new[0], new[1][0], new[2][-1])
             if key in seen:
                 continue
             seen.add(key)
             work.append((new, depth + 1))
-            for start, rank, end in matches(key):
+            for start, rank, end in matches(new[0]):
                 a, b = _from(new, start, end)
                 if (a, rank, b) not in taken:
                     taken.add((a, rank, b))

@@ -54,6 +54,17 @@ def test_secrets_are_found_in_every_layer(wrap):
     assert [(text[a:b], kind) for a, kind, b, _ in secret_scan.scan(text)] == [(inner, 0)]
 
 
+def test_each_place_of_an_encoded_secret_is_reported():
+    inner = base64.b64encode(SECRET.encode()).decode()
+    text = f"first {inner} then {inner} end"
+    assert [text[a:b] for a, _, b, _ in secret_scan.scan(text)] == [inner, inner]
+
+
+def test_long_lines_take_linear_time():
+    text = "C:\\users " + "plain words " * 200_000
+    assert secret_scan.scan(text) == []
+
+
 def test_decoding_ends_on_bombs_and_plain_prose():
     bomb = base64.b64encode(gzip.compress(b"a" * 10**6)).decode()
     assert secret_scan.scan(bomb, max_bytes=10**5) == []
