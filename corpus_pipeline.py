@@ -7,6 +7,8 @@ a lost executor costs a reread and not the stages before.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,31 +18,53 @@ from brokerlens.paths import new_run_dir
 
 #: Up to this many ids are broadcast, which spares a shuffle of all texts; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
+#: The columns of documents that the operators read.
+READ = ("doc_id", "text", "source", "lang")
+
+
+def kept_rows(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that a stage leaves, with the columns of ``docs`` as they were.
+
+    Columns that no operator reads are hidden from it under other names, so
+    none of them is mistaken for a column that the operator adds.
+    """
+    names = {c: c if c in READ else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    return stage(docs.withColumnsRenamed(names)).select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules.judge(quality_rules.measure(docs)).where("kept").select(docs.columns)
+    return kept_rows(docs, lambda d: quality_rules.judge(quality_rules.measure(d)).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other keep the one with the smallest id."""
+    """Of documents that are near copies of each other keep the one with the smallest id.
+
+    Of rows that share that id one stays.  Rows without an id all stay.
+    """
     classes = similarity_join.near_duplicates(docs.select("doc_id", "text"))
-    copies = classes.where("class_id != doc_id").select("doc_id").distinct().checkpoint()
-    if copies.count() <= BROADCAST_IDS:
-        copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    marked = classes.groupBy("doc_id").agg(F.max(F.col("class_id") != F.col("doc_id")).alias("copy"),
+                                           F.count("*").alias("n")).where("copy OR n > 1").checkpoint()
+
+    def without(rows: DataFrame) -> DataFrame:
+        ids = marked.select("doc_id")
+        return rows.join(F.broadcast(ids) if marked.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
+
+    single, repeated = kept_rows(docs, without), marked.where("NOT copy").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(kept_rows(docs, lambda d: d.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    marked = decontamination.mark_leaks(docs, read(spark, sf_dir, "benchmark"))
-    return marked.where("size(leaks) = 0").select(docs.columns)
+    benchmark = read(spark, sf_dir, "benchmark")
+    return kept_rows(docs, lambda d: decontamination.mark_leaks(d, benchmark).where("size(leaks) = 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target shares of source, language and topic."""
-    return mixing.mix_documents(docs).select(docs.columns)
+    return kept_rows(docs, mixing.mix_documents)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
