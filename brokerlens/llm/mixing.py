@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerlens.llm.arrow_text import mix, words
@@ -23,6 +23,8 @@ from brokerlens.paths import work_root
 FEATURES = 512
 #: Cells up to this number are broadcast to the documents; more are joined by shuffling.
 BROADCAST_CELLS = 50_000
+#: Rounds of the fitting between two checkpoints.
+ROUNDS_AT_ONCE = 4
 
 
 def _features(block) -> np.ndarray:
@@ -77,38 +79,63 @@ def with_topic(docs: DataFrame, centres: np.ndarray) -> DataFrame:
         {"topic": F.col("_t.topic"), "n_tokens": F.col("_t.n_tokens")}).drop("_t")
 
 
-def tempered(power: float = 0.5) -> Callable[[DataFrame, str], DataFrame]:
-    """Targets that raise each value's share of tokens to a power, so large values lose weight to small ones."""
+def tempered(power: float = 0.7) -> Callable[[DataFrame, str], DataFrame]:
+    """Targets that raise each value's share of tokens to a power, so large values lose weight to small ones.
+
+    The lower the power, the smaller the share of all tokens that can be drawn before small values run out.
+    """
     def targets(cells: DataFrame, dimension: str) -> DataFrame:
         sums = cells.groupBy(dimension).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("_w"))
         return sums.select(dimension, (F.col("_w") / F.sum("_w").over(Window.partitionBy(F.lit(1)))).alias("target"))
     return targets
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 50, tolerance: float = 5e-3) -> DataFrame:
-    """``cells`` with ``weight``: the fitted share of all tokens.
+def _scaled(weight: str, most: str, target: str, group: str | None = None) -> Column:
+    """``weight`` scaled so that each group sums to its target while no weight exceeds ``most``.
+
+    Where a group falls short, only the weights that have room grow.
+    """
+    over = Window.partitionBy(F.col(group) if group else F.lit(1))
+    w, t = F.col(weight), F.col(target)
+    total, full = F.sum(w).over(over), F.sum(F.when(w >= F.col(most), w).otherwise(0.0)).over(over)
+    factor = (F.when(total <= 0, 0.0).when(total >= t, t / total)
+              .when(total > full, (t - full) / (total - full)).otherwise(1.0))
+    return F.least(F.col(most), w * factor)
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 0.0, rounds: int = 60,
+         tolerance: float = 1e-3) -> DataFrame:
+    """``cells`` with ``weight``: the fitted share of the tokens to draw.
 
     ``targets`` has a table (value, target) for each dimension; values
-    without a target get none of the tokens.  Rounds end when every marginal
-    is within ``tolerance`` of its target, relative to it, or after ``rounds``.
+    without a target get none of the tokens.  ``keep`` is the share of all
+    tokens that is to be drawn: no cell then gets more than it holds, a value
+    with too few tokens is taken whole, and the others share the rest in
+    proportion to their targets.  Rounds end when one moves less than
+    ``tolerance`` of the weight, or after ``rounds``.
     """
-    names = list(targets)
+    names, everything = list(targets), F.sum("tokens").over(Window.partitionBy(F.lit(1)))
+    most = F.when(F.lit(keep) * everything > 0, F.col("tokens") / F.greatest(F.lit(keep) * everything, F.lit(1e-9)))
+    cells = cells.withColumn("_most", F.coalesce(most, F.lit(float("inf")))).coalesce(1).checkpoint()
     for name, target in targets.items():
-        right = target.select(F.col(name).alias("_v"), F.col("target").alias(f"_{name}"))
-        cells = cells.join(right, F.col(name).eqNullSafe(F.col("_v")), "left").drop("_v").fillna(0.0, [f"_{name}"])
-    cells = cells.withColumn("weight", F.col("tokens").cast("double")).coalesce(1).checkpoint()
-    for _ in range(rounds):
-        fitted = cells
-        for name in names:
-            total = F.sum("weight").over(Window.partitionBy(name))
-            fitted = fitted.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{name}") / total)
-                                       .otherwise(0.0))
-        cells = fitted.coalesce(1).checkpoint()
-        gaps = [cells.groupBy(n, f"_{n}").agg(F.sum("weight").alias("w")).where(f"_{n} > 0").select(
-            F.abs(F.col("w") / F.col(f"_{n}") - 1).alias("gap")) for n in names[:-1]]
-        if not gaps or (reduce(DataFrame.union, gaps).agg(F.max("gap")).first()[0] or 0) < tolerance:
+        held = cells.groupBy(name).agg(F.sum("_most").alias("_most"))
+        goal = held.join(target.select(F.col(name).alias("_v"), F.col("target").cast("double").alias("_t")),
+                         F.col(name).eqNullSafe(F.col("_v"))).withColumn("_all", F.lit(1.0)).coalesce(1)
+        for _ in range(4 if keep else 0):
+            goal = goal.withColumn("_t", _scaled("_t", "_most", "_all"))
+        cells = cells.join(goal.select("_v", F.col("_t").alias(f"_{name}")), F.col(name).eqNullSafe(F.col("_v")),
+                           "left").drop("_v").fillna(0.0, [f"_{name}"])
+    cells = cells.withColumn("weight", F.least("_most", F.col("tokens").cast("double") / F.greatest(
+        everything, F.lit(1)))).coalesce(1).checkpoint()
+    for _ in range(0, rounds, ROUNDS_AT_ONCE):
+        for _ in range(ROUNDS_AT_ONCE):
+            cells = cells.withColumn("_before", F.col("weight"))
+            for name in names:
+                cells = cells.withColumn("weight", _scaled("weight", "_most", f"_{name}", name))
+        cells = cells.coalesce(1).checkpoint()
+        if (cells.agg(F.sum(F.abs(F.col("weight") - F.col("_before")))).first()[0] or 0) < tolerance:
             break
-    return cells.drop(*[f"_{n}" for n in names])
+    return cells.drop("_most", "_before", *[f"_{n}" for n in names])
 
 
 def draw(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang", "topic"),
@@ -117,8 +144,8 @@ def draw(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang", "topi
     """Documents drawn to the target shares, with ``probability``.
 
     ``docs`` needs the dimensions and ``n_tokens``.  ``keep`` is the share of
-    all tokens to draw; a cell that has fewer tokens than its part of them is
-    taken whole.  Null is a value of a dimension like any other.  Rows with
+    all tokens to draw; values and cells that have fewer tokens than their part
+    of them are taken whole, and the others make up for it.  Null is a value of a dimension like any other.  Rows with
     equal doc_id and text are drawn together.  An empty table stays empty.
     """
     names = list(dimensions)
@@ -128,7 +155,7 @@ def draw(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang", "topi
     if callable(targets):
         targets = {n: targets(cells, n) for n in names}
     everything = F.sum("tokens").over(Window.partitionBy(F.lit(1)))
-    rates = rake(cells, targets).select(*[F.col(n).alias(f"_{n}") for n in names], F.when(
+    rates = rake(cells, targets, keep).select(*[F.col(n).alias(f"_{n}") for n in names], F.when(
         F.col("tokens") > 0, F.least(F.lit(1.0), keep * F.col("weight") * everything / F.col("tokens")))
         .otherwise(1.0).alias("probability")).checkpoint()
     if rates.count() <= BROADCAST_CELLS:

@@ -128,6 +128,18 @@ def test_raking_meets_every_target(spark):
             assert sum(r["weight"] for r in rows if r[name] == value) == pytest.approx(share, rel=1e-4)
 
 
+def test_raking_takes_no_more_than_a_cell_holds(spark):
+    cells = spark.createDataFrame([("a", "x", 80), ("a", "y", 10), ("b", "x", 6), ("b", "y", 4)],
+                                  "source string, lang string, tokens bigint")
+    source = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, target double")
+    lang = spark.createDataFrame([("x", 0.8), ("y", 0.2)], "lang string, target double")
+    rows = {(r["source"], r["lang"]): r["weight"] for r in mixing.rake(
+        cells, {"source": source, "lang": lang}, keep=0.5, tolerance=1e-6).collect()}
+    # Half of the 100 tokens: source b has only 10 of its 25, so a gives the other 40.
+    assert rows["b", "x"] == pytest.approx(0.12, abs=1e-3) and rows["b", "y"] == pytest.approx(0.08, abs=1e-3)
+    assert rows["a", "x"] == pytest.approx(0.68, abs=1e-3) and rows["a", "y"] == pytest.approx(0.12, abs=1e-3)
+
+
 def test_slots_are_even_and_few_move_when_a_shard_comes():
     names = sharding.shard_names(20)
     before, after = sharding.slot_owners(names), sharding.slot_owners([*names, "new"])
