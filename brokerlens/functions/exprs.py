@@ -73,11 +73,6 @@ def round_ratio(
     return F.when(di != 0, (signed * unit).cast(f"decimal(18,{scale})"))
 
 
-def round_half_away(c: str | Column, scale: int) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` is HALF_UP on decimals)."""
-    return F.round(col(c), scale).cast(f"decimal(18,{scale})")
-
-
 def safe_ratio(n: str | Column, d: str | Column, scale: int, factor: int = 1) -> Column:
     """``round_ratio`` that gives 0 when the denominator is 0 or NULL or the numerator NULL."""
     n, d = col(n), col(d)

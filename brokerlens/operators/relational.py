@@ -78,41 +78,6 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int
     return ranked.where(F.col(rank_col) <= limit)
 
 
-def update_from(
-    target: DataFrame,
-    source: DataFrame,
-    keys: list[str],
-    assignments: dict[str, Column],
-    where: Column | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """UPDATE target FROM source: assign columns on matched rows, never add rows.
-
-    ``source`` must already hold one row per key.  With ``how="inner"``
-    unmatched target rows keep their values; with ``how="left"`` they take
-    the assignments evaluated against NULL source columns.  ``where``
-    restricts which target rows are updated.  All right-hand sides see the
-    old row.  Source columns other than ``keys`` must not reuse target names.
-    """
-    marked = source.withColumn("_matched", F.lit(True))
-    joined = target.join(marked, keys, "left")
-    cond = F.lit(True) if how == "left" else F.col("_matched").isNotNull()
-    if where is not None:
-        cond = cond & where
-    return joined.select(*[
-        F.when(cond, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
-        for c in target.columns
-    ])
-
-
-def anti_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left_anti")
-
-
-def semi_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left_semi")
-
-
 def not_in_subquery(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``key NOT IN (SELECT key FROM right)`` with SQL's NULL rule.
 
@@ -123,13 +88,6 @@ def not_in_subquery(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return kept.where(~has_null)
 
 
-def scan_period(df: DataFrame, month_col: str, start, end=None) -> DataFrame:
-    """Rows of one month (``end`` omitted) or of an inclusive month range; prunes partitions."""
-    if end is None:
-        return df.where(F.col(month_col) == F.lit(start))
-    return df.where(F.col(month_col).between(F.lit(start), F.lit(end)))
-
-
 def conditional_update(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
     """UPDATE ... SET ... WHERE cond, as one projection: every right-hand side sees the old row."""
     return df.select(*[

@@ -287,41 +287,6 @@ class Outbox:
 DAILY_RULE = 1
 
 
-def default_rules(spark: SparkSession, alert_id: int = defaults.ALERT_ID, title: str = defaults.ALERT_TITLE,
-                  template: str = defaults.ALERT_TEMPLATE, deadline: str = defaults.ALERT_DEADLINE):
-    """Alert and schedule tables holding one active alert that is due every day."""
-    alerts_df = spark.createDataFrame([(alert_id, 1, title, template)],
-                                      "alert_id int, active int, title string, template string")
-    schedules = spark.createDataFrame([(alert_id, None, None, DAILY_RULE, deadline)],
-                                      "alert_id int, weekday int, month_day int, rule_type int, deadline string")
-    return alerts_df, schedules
-
-
-def due_alerts(alerts_df: DataFrame, schedules: DataFrame, now: dt.datetime,
-               holidays: Iterable[dt.date] = defaults.HOLIDAYS) -> DataFrame:
-    """Active alerts with a schedule rule matching ``now``: daily, its weekday or its day of month.
-
-    On a weekend or holiday no alert is due.
-    """
-    d = now.date()
-    weekday = d.isoweekday() % 7 + 1
-    rule = ((F.col("rule_type") == DAILY_RULE) | (F.col("weekday") == weekday) | (F.col("month_day") == d.day))
-    due = (alerts_df.where(F.col("active") == 1)
-           .join(schedules.where(rule).select("alert_id").distinct(), "alert_id", "left_semi"))
-    return due if is_business_day(d, holidays) else due.limit(0)
-
-
-def send_deadline(schedules: DataFrame, now: dt.datetime) -> DataFrame:
-    """Per alert, today at the earliest deadline among its matching rules (seconds dropped)."""
-    d = now.date()
-    weekday = d.isoweekday() % 7 + 1
-    rule = ((F.col("rule_type") == DAILY_RULE) | (F.col("weekday") == weekday) | (F.col("month_day") == d.day))
-    first = schedules.where(rule).groupBy("alert_id").agg(F.min("deadline").alias("deadline"))
-    hh, mm = F.split("deadline", ":").getItem(0).cast("int"), F.split("deadline", ":").getItem(1).cast("int")
-    return first.select("alert_id", F.make_timestamp_ntz(F.lit(d.year), F.lit(d.month), F.lit(d.day), hh, mm,
-                                                         F.lit(0)).alias("reference_at"))
-
-
 def pending_recipients(app_users: DataFrame, headers: DataFrame, now: dt.datetime,
                        alert_id: int = defaults.ALERT_ID) -> DataFrame:
     """Users with a phone and no header of ``alert_id`` dated today or later."""
@@ -520,11 +485,8 @@ def template_variables_job(spark, base_dir, now=defaults.NOW):
 
 
 def inactivity_alert_run_job(spark, base_dir, now=defaults.NOW):
-    """Run the alert twice into a fresh outbox; return today's headers with their variables."""
-    t = Tables(spark, base_dir)
-    outbox = Outbox(spark, new_run_dir(spark, "outbox"), base=t.publications)
-    run_inactivity_alert(spark, t, outbox, now)
-    run_inactivity_alert(spark, t, outbox, now)
+    """Run the alert into a fresh outbox; return its headers with their variables."""
+    outbox = _run_once(spark, base_dir, now)
     heads = outbox.appended_headers().select("publication_id", "alert_id", "user_id", "reference_at")
     return heads.join(outbox.variables().select("publication_id", "variable_id", "variable_name", "value"),
                       "publication_id", "left")

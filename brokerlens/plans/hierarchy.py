@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from brokerlens import defaults
 from brokerlens.operators.relational import latest_snapshot, pick_greatest
-from brokerlens.paths import new_run_dir
-from brokerlens.sinks.parquet import path_exists
+from brokerlens.sinks.parquet import child_names, path_exists
 from brokerlens.sources.tables import SCHEMAS, Tables
 
 DIM_KEY = ["broker_id", "agreement_id"]
@@ -44,18 +43,29 @@ def upsert_hierarchy(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
                          DIM_KEY, ["snapshot_month"]).select(*HH_COLUMNS)
 
 
-def hierarchy_current_job(spark: SparkSession, base_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    """Store the dimension as of three months earlier, then upsert the later snapshots into it."""
-    t = Tables(spark, base_dir)
-    m = as_of.replace(day=1)
-    earlier = dt.date(m.year - (m.month <= 3), (m.month - 4) % 12 + 1, 1)
-    path = new_run_dir(spark, "hierarchy-dim")
-    hierarchy_current(t.hierarchy_history, earlier).write.mode("overwrite").parquet(path)
-    stored = spark.read.schema(SCHEMAS["hierarchy_history"]).parquet(path)
-    new = t.hierarchy_history.where((F.col("snapshot_month") > F.lit(earlier)) & (F.col("snapshot_month") <= F.lit(m)))
-    merged = upsert_hierarchy(stored, new).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(SCHEMAS["hierarchy_history"]).parquet(path)
+def stored_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the dimension stored at ``path``; empty before the first update."""
+    complete = [v for v in child_names(spark, path) if path_exists(spark, f"{path}/{v}/_SUCCESS")]
+    if not complete:
+        return spark.createDataFrame([], SCHEMAS["hierarchy_history"])
+    return spark.read.schema(SCHEMAS["hierarchy_history"]).parquet(f"{path}/{complete[-1]}")
+
+
+def update_dimension(spark: SparkSession, hierarchy_history: DataFrame, path: str, as_of: dt.date) -> DataFrame:
+    """Merge the snapshots up to ``as_of`` into the dimension stored at ``path`` and return it.
+
+    Only months from the newest stored one on are read.  Each update writes a
+    version of its own, so readers keep the last complete one if it stops midway.
+    """
+    stored = stored_dimension(spark, path)
+    newest = stored.agg(F.max("snapshot_month")).first()[0]
+    new = hierarchy_history.where(F.col("snapshot_month") <= F.lit(as_of.replace(day=1)))
+    if newest is not None:
+        new = new.where(F.col("snapshot_month") >= F.lit(newest))
+    versions = child_names(spark, path)
+    number = int(versions[-1].split("=")[1]) + 1 if versions else 1
+    upsert_hierarchy(stored, new).write.parquet(f"{path}/version={number:08d}")
+    return stored_dimension(spark, path)
 
 
 def monthly_snapshot(hierarchy_history: DataFrame) -> DataFrame:

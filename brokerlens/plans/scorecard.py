@@ -201,14 +201,12 @@ def rebuild_scorecard_history(
     path: str,
     first: dt.date,
     last: dt.date,
-    stop_after: int | None = None,
 ) -> list[LoadAudit]:
     """Rebuild every month from ``first`` to ``last``, resuming after completed months.
 
     Each month is one partition replace (so a month is never appended twice)
-    followed by a row in ``<path>/_progress``; a restarted rebuild skips the
-    months logged there.  ``stop_after`` ends the run after that many months,
-    as an operator stopping the job would.
+    followed by a row in ``<path>_progress``; a rebuild that is started again
+    skips the months logged there.
     """
     progress = f"{path.rstrip('/')}_progress"
     done: set[dt.date] = set()
@@ -219,8 +217,6 @@ def rebuild_scorecard_history(
     for month in _months(first, last):
         if month in done:
             continue
-        if stop_after is not None and len(audits) >= stop_after:
-            break
         audit = load_scorecard(spark, portfolio_scorecard(life_portfolio, month), path, month)
         spark.createDataFrame([(month, audit.inserted)], _PROGRESS_SCHEMA) \
             .write.mode("append").parquet(progress)
@@ -228,18 +224,6 @@ def rebuild_scorecard_history(
     return audits
 
 
-def scorecard_history_rebuild_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the scorecard over the whole portfolio history, stopping once midway and resuming."""
-    t = Tables(spark, base_dir)
-    bounds = t.life_portfolio.agg(F.min("ref_month").alias("lo"), F.max("ref_month").alias("hi")).first()
-    path = new_run_dir(spark, "scorecard-history")
-    if bounds.lo is not None:
-        rebuild_scorecard_history(spark, t.life_portfolio, path, bounds.lo, bounds.hi, stop_after=3)
-        rebuild_scorecard_history(spark, t.life_portfolio, path, bounds.lo, bounds.hi)
-        return read_scorecard(spark, path).withColumn("as_of_date", F.col("ref_month"))
-    return spark.createDataFrame([], SCORECARD_SCHEMA)
-
-
 # ---------------------------------------------------------------- reference SQL
 
 

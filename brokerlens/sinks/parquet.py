@@ -38,6 +38,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder in order; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def _value_text(v) -> str:
     if isinstance(v, dt.date):
         return v.isoformat()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from brokerlens.functions.calendar import add_months, comparison_periods, resolve_as_of
 from brokerlens.functions.exprs import ellipsize, first_name, format_percent, month_label, round_ratio, zero_pad
 from brokerlens.operators import relational as op
-from brokerlens.plans import alerts as al
 
 
 def test_merge_upsert_branches(spark):
@@ -75,18 +74,3 @@ def test_calendar_helpers():
     assert jan["pm"] == jan["pm_ly"] == (dt.date(1999, 12, 1),) * 2
     assert jan["ytd"] == (dt.date(2000, 1, 1),) * 2 and jan["pytd"] == (dt.date(1999, 1, 1), dt.date(1999, 12, 1))
     assert resolve_as_of(None, dt.datetime(2025, 6, 16, 9)) == dt.date(2025, 6, 15)
-
-
-def test_due_alerts_and_deadline(spark):
-    # Made-up alert and schedule rows: a daily alert, a Monday alert, a 16th-of-month alert, an inactive one.
-    alerts_df = spark.createDataFrame([(19, 1, "t", "x"), (7, 1, "t", "x"), (2, 1, "t", "x"), (18, 0, "t", "x")],
-                                      "alert_id int, active int, title string, template string")
-    sched = spark.createDataFrame(
-        [(19, None, None, 1, "08:30:00"), (19, None, None, 1, "10:00:00"), (7, 2, None, 2, "09:15:00"),
-         (2, None, 17, 3, "07:00:00"), (18, None, None, 1, "08:00:00")],
-        "alert_id int, weekday int, month_day int, rule_type int, deadline string")
-    monday = dt.datetime(2025, 6, 16, 9)
-    assert sorted(r.alert_id for r in al.due_alerts(alerts_df, sched, monday).collect()) == [7, 19]
-    assert al.due_alerts(alerts_df, sched, dt.datetime(2025, 6, 14, 9)).count() == 0
-    dl = {r.alert_id: r.reference_at for r in al.send_deadline(sched, monday).collect()}
-    assert dl[19] == dt.datetime(2025, 6, 16, 8, 30)

@@ -61,6 +61,15 @@ def test_hierarchy_upsert_equals_rebuild(spark, t):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
+def test_dimension_updates_survive_an_unfinished_version(spark, t, tmp_path):
+    path = str(tmp_path / "dimension")
+    early = hi.update_dimension(spark, t.hierarchy_history, path, dt.date(2025, 2, 1)).count()
+    (tmp_path / "dimension" / "version=00000002").mkdir()
+    assert hi.stored_dimension(spark, path).count() == early
+    merged, full = hi.update_dimension(spark, t.hierarchy_history, path, AS_OF), hi.hierarchy_current(t.hierarchy_history, AS_OF)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
 def test_quality_matches_reference_sql(t, con):
     cases = [
         (qa.duplicate_row_report(t), qa.duplicate_row_report_sql()),

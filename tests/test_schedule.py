@@ -62,3 +62,15 @@ def test_a_count_also_fails_on_two_rejections_of_one_proposal(spark):
     updated, _ = proposals._merge(proposal, rejections, ["system_code", "proposal_no", "quote_no"])
     with pytest.raises(Exception, match="reject"):
         updated.count()
+
+
+def test_rules_make_alerts_due_at_their_earliest_deadline(spark):
+    # Made-up alerts: daily, on Mondays, on the 17th, and daily but inactive.
+    rule = "array<struct<period_type_id:int,weekday:int,day_of_month:int,deadline_minutes:int>>"
+    rows = spark.createDataFrame(
+        [(19, 1, "t", "x", [(1, None, None, 600), (1, None, None, 510)], []), (7, 1, "t", "x", [(2, 2, None, 555)], []),
+         (2, 1, "t", "x", [(3, None, 17, 420)], []), (18, 0, "t", "x", [(1, None, None, 480)], [])],
+        f"alert_id int, active int, title string, template string, schedules {rule}, "
+        "images array<struct<url_id:int,image_url:string>>")
+    due = {r.alert_id: r.minutes for r in schedule.alerts_due(rows, dt.datetime(2025, 6, 16, 9)).collect()}
+    assert due == {19: 510, 7: 555}

@@ -81,7 +81,7 @@ def test_history_rebuild_resumes(spark, sf_mid, tmp_path):
     t = Tables(spark, sf_mid)
     path = str(tmp_path / "hist")
     first, last = dt.date(2025, 1, 1), dt.date(2025, 6, 1)
-    a = sc.rebuild_scorecard_history(spark, t.life_portfolio, path, first, last, stop_after=2)
+    a = sc.rebuild_scorecard_history(spark, t.life_portfolio, path, first, dt.date(2025, 2, 1))
     b = sc.rebuild_scorecard_history(spark, t.life_portfolio, path, first, last)
     assert len(a) == 2 and len(b) == 4
     back = sc.read_scorecard(spark, path)
