@@ -212,11 +212,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     open_paths, closed = steps(1), None
     for level in range(1, levels + 1):
         open_paths = open_paths.select("node", "path").distinct().checkpoint()
-        # Buckets with the same members are the same work, so one of them is enough.
         buckets = (open_paths.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"))
-                   .where("n > 1").groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n").checkpoint())
+                   .where("n > 1").checkpoint())
+        # Compared buckets with the same members are the same work, so one of them is enough.  Large ones are all
+        # split, because each draws other shingles: that is what the repeated runs are for.
         done = buckets if level == levels else buckets.where(F.col("n") <= bucket_size)
-        done = open_paths.join(done, "path")
+        done = open_paths.join(done.groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n"), "path")
         closed = done if closed is None else closed.union(done)
         large = buckets.where(F.col("n") > bucket_size)
         if level == levels or large.isEmpty():

@@ -46,6 +46,14 @@ def test_links_and_classes_match_brute_force(spark, bucket_size):
         i: (label[i], links[i]) for i in range(len(texts))}
 
 
+def test_large_groups_that_differ_in_one_word_keep_their_links(spark):
+    rng = random.Random(8)
+    texts = [f"{base} own{i}" for base in [_text(rng, 80) for _ in range(40)] for i in range(30)]
+    got = similarity_join.near_duplicates(documents(spark, texts), bucket_size=20).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in got} == {
+        i: (i // 30 * 30, 29) for i in range(len(texts))}
+
+
 def test_passages_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(6)
     items = [_text(rng, rng.randrange(15, 60)) for _ in range(40)]
