@@ -1,6 +1,7 @@
 """Benchmark passages inside documents, found by SimHash and verified exactly.
 
-Documents are read in windows as long as the benchmark items.  A window and
+Documents are read in windows as long as the benchmark items; one that is
+shorter than an item is a single window for it.  A window and
 an item are compared when their 64-bit fingerprints differ in few bits: the
 index cuts fingerprints into eight blocks of eight bits, and two fingerprints
 within ``RADIUS`` bits must agree up to two bits in one block at least, so it
@@ -127,7 +128,7 @@ class ItemIndex:
         need = min_similarity / (2 - min_similarity)
         best: dict[int, tuple[float, int]] = {}
         for k in self.possible_sizes(present, need):
-            m = self.sizes[k]
+            m = min(self.sizes[k], len(shingles))
             start = np.flatnonzero(shared[m:] - shared[:-m] >= need * (total[m:] - total[:-m]) - 1e-9)
             for part in np.split(start, np.flatnonzero(np.diff(start) > m) + 1):
                 if not len(part):
@@ -143,7 +144,7 @@ class ItemIndex:
                     score = self.similarity(shingles[at:at + m], item)
                     if score >= min_similarity and score > best.get(item, (0, 0))[0]:
                         best[item] = (score, at)
-        return [{"item_id": self.ids[i], "start_word": at, "n_words": len(self.shingles[i]) + SHINGLE - 1,
+        return [{"item_id": self.ids[i], "start_word": at, "n_words": min(len(self.shingles[i]), len(shingles)) + SHINGLE - 1,
                  "similarity": min(1.0, score)} for i, (score, at) in sorted(best.items())]
 
 

@@ -69,6 +69,16 @@ def test_passages_are_found_and_clean_documents_left_alone(spark):
         assert all(abs(start - 30) <= 4 for *_, start in found)
 
 
+def test_items_cut_short_are_found_as_documents_of_their_own(spark):
+    rng = random.Random(9)
+    items = [_text(rng, 40) for _ in range(10)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts = [t.rsplit(" ", 1)[0] for t in items] + [" ".join(t.split()[:10]) for t in items]
+    got = decontamination.mark_leaks(documents(spark, texts), benchmark).collect()
+    assert {r["doc_id"]: [(x["item_id"], x["start_word"], x["n_words"]) for x in r["leaks"]] for r in got} == {
+        i: [(i, 0, 39)] if i < 10 else [] for i in range(20)}
+
+
 def test_index_returns_every_fingerprint_within_the_radius():
     import numpy as np
     rng = random.Random(7)
