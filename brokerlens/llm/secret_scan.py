@@ -3,7 +3,8 @@
 A text is scanned as it is; then every stretch that looks like URL escapes,
 Unicode escapes, base64 or compressed data is decoded into a further layer,
 which is scanned and searched for encodings in turn, until nothing new comes
-up.  A layer that the same stretch gave before is skipped, so encodings that
+up.  Escapes are decoded within their line, base64 also over the lines that it
+is wrapped to, together with a key word that stands before it.  A layer that the same stretch gave before is skipped, so encodings that
 lead back to themselves end.  Each character of a layer knows the stretch of the original
 text that it comes from, and findings are reported there.
 """
@@ -15,6 +16,7 @@ import binascii
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +25,20 @@ from pyspark.sql import functions as F
 from brokerlens.llm.native_text import read
 
 KINDS = ("assign", "access", "hex")
-_ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+_KEY = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_ASSIGN = re.compile(_KEY + r"([A-Za-z0-9+/_.=-]+)")
+_KEY_BEFORE = re.compile(_KEY + r"(?=[A-Za-z0-9+/_-])")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_UNBROKEN = re.compile(r"[^\s\"'<>]+")
 _LINE = re.compile(r"[^\n]+")
 _URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 _UNICODE_PART = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 that goes on in the next line; one of the first two lines is long.  Possessive repeats keep it linear.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=\r?\n[ \t]*+[A-Za-z0-9+/_-]{16}))"
+                      r"(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+={0,2}")
+_BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,layer:int>>"
 
 #: A character of a layer comes from text[start:end].
@@ -85,10 +92,8 @@ def _replaced(layer: Layer, start: int, end: int, part: re.Pattern, decode) -> L
         if new is None:
             continue
         out += [text[at:m.start()], new]
-        for i in range(at, m.start()):
-            a, b = _from(layer, i, i + 1)
-            starts.append(a)
-            ends.append(b)
+        starts += layer[1][at:m.start()] if layer[1] else range(at, m.start())
+        ends += layer[2][at:m.start()] if layer[2] else range(at + 1, m.start() + 1)
         a, b = _from(layer, m.start(), m.end())
         starts += [a] * len(new)
         ends += [b] * len(new)
@@ -96,10 +101,8 @@ def _replaced(layer: Layer, start: int, end: int, part: re.Pattern, decode) -> L
     if at == start:
         return None
     out.append(text[at:end])
-    for i in range(at, end):
-        a, b = _from(layer, i, i + 1)
-        starts.append(a)
-        ends.append(b)
+    starts += layer[1][at:end] if layer[1] else range(at, end)
+    ends += layer[2][at:end] if layer[2] else range(at + 1, end + 1)
     return "".join(out), starts, ends
 
 
@@ -109,45 +112,75 @@ def _pairs(m: re.Match) -> str | None:
     return b"".join(c.to_bytes(2, "little") for c in codes).decode("utf-16-le", "replace")
 
 
+def _wrapped(text: str, max_bytes: int) -> Iterator[tuple[list[tuple[int, int]], bytes, str]]:
+    """Stretches of base64 that go over several lines, as their parts, data and text.
+
+    An encoder fills all lines but the last alike.  A shorter word before or
+    after such lines may belong to them or not, so both are tried.
+    """
+    for m in _WRAPPED.finditer(text):
+        parts = [p.span() for p in _BASE64_PART.finditer(text, m.start(), m.end())]
+        sizes = [b - a for a, b in parts]
+        low = 0
+        while low < len(parts):
+            high = low + 1
+            while high < len(parts) and sizes[high] == sizes[low]:
+                high += 1
+            after = high + (high < len(parts) and sizes[high] < sizes[low])
+            if sizes[low] >= 16:
+                for first, last in dict.fromkeys((f, t) for t in (after, high) for f in (max(low - 1, 0), low)):
+                    if last - first > 1 and (found := _unpacked("".join(text[a:b] for a, b in parts[first:last]), max_bytes)):
+                        yield parts[first:last], *found
+                        break
+            low = high
+
+
+def _unpacked(code: str, max_bytes: int) -> tuple[bytes, str] | None:
+    """The data behind base64, decompressed where it is compressed, and its text; None if it is no text."""
+    code = code.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data = base64.b64decode(code[:len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
+    except binascii.Error:
+        return None
+    plain = _readable(data)
+    if plain is None:
+        while (more := _inflate(data, max_bytes)) is not None:
+            data = more
+            plain = _readable(data)
+    return None if plain is None else (data, plain)
+
+
 def _decoded(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     text = layer[0]
-    if _URL_PART.search(text):
-        for m in _UNBROKEN.finditer(text):
-            new = _replaced(layer, m.start(), m.end(), _URL_PART,
-                            lambda p: _readable(bytes.fromhex(p[0].replace("%", ""))))
-            if new:
-                yield new
-    if "\\u" in text:
-        for line in _LINE.finditer(text):
-            new = _replaced(layer, line.start(), line.end(), _UNICODE_PART, _pairs)
-            if new:
-                yield new
-    for m in _BASE64.finditer(text):
-        code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(code[:len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
-        except binascii.Error:
-            continue
-        plain = _readable(data)
-        if plain is None:
-            while (more := _inflate(data, max_bytes)) is not None:
-                data = more
-                plain = _readable(data)
-        if plain is None:
-            continue
+    for mark, part, decode in (("%", _URL_PART, lambda p: _readable(bytes.fromhex(p[0].replace("%", "")))),
+                               ("\\u", _UNICODE_PART, _pairs)):
+        if mark in text and part.search(text):
+            for line in _LINE.finditer(text):
+                new = _replaced(layer, line.start(), line.end(), part, decode)
+                if new:
+                    yield new
+    single = (([m.span()], *found) for m in _BASE64.finditer(text) if (found := _unpacked(m[0], max_bytes)))
+    keys: dict[int, int] | None = None
+    for parts, data, plain in chain(_wrapped(text, max_bytes) if "\n" in text else (), single):
         # Three bytes come from four characters; compressed data only from the whole stretch.
-        a, b = _from(layer, m.start(), m.end())
+        at = [i for a, b in parts for i in range(a, b)]
+        code = "".join(text[a:b] for a, b in parts).rstrip("=").replace("-", "+").replace("_", "/")
+        a, b = _from(layer, at[0], at[-1] + 1)
         starts, ends, byte = [], [], 0
         exact = len(data) <= len(code) * 3 // 4 and data[:3] == base64.b64decode(code[:4])[:3]
         for c in plain:
             size = len(c.encode())
             if exact:
-                first, last = m.start() + byte // 3 * 4, min(m.end(), m.start() + (byte + size - 1) // 3 * 4 + 4)
-                a, b = _from(layer, first, last)
+                a, b = _from(layer, at[byte // 3 * 4], at[min(len(at) - 1, (byte + size - 1) // 3 * 4 + 3)] + 1)
             starts.append(a)
             ends.append(b)
             byte += size
         yield plain, starts, ends
+        if keys is None:
+            keys = {m.end(): m.start() for m in _KEY_BEFORE.finditer(text)}
+        if (key := keys.get(at[0])) is not None:
+            places = [_from(layer, i, i + 1) for i in range(key, at[0])]
+            yield text[key:at[0]] + plain, [a for a, _ in places] + starts, [b for _, b in places] + ends
 
 
 def scan(text: str, max_bytes: int = 1 << 26) -> list[tuple[int, int, int, int]]:

@@ -60,6 +60,31 @@ def test_each_place_of_an_encoded_secret_is_reported():
     assert [text[a:b] for a, _, b, _ in secret_scan.scan(text)] == [inner, inner]
 
 
+@pytest.mark.parametrize("text", [
+    'api_key = "ab%2Bcd%2Fef"', "token: %61%62%63%64%65%66", "token: \\u0061\\u0062\\u0063\\u0064\\u0065\\u0066"])
+def test_key_words_count_before_escaped_values(text):
+    assert [(a, text[a:b].rstrip('"')) for a, _, b, _ in secret_scan.scan(text)] == [(0, text.rstrip('"'))]
+
+
+@pytest.mark.parametrize("pack", [lambda b: b, gzip.compress])
+@pytest.mark.parametrize("end", ["", "\nEnd of it", " more"])
+def test_base64_is_read_over_line_breaks(pack, end):
+    plain = b"some words to fill the first line of it, " + SECRET.encode() + b" and a few more words to follow it"
+    code = base64.encodebytes(pack(plain)).decode().strip()
+    assert "\n" in code
+    text = f"see below\n{code}{end}"
+    found = secret_scan.scan(text)
+    inside = "".join(text[found[0][0]:max(b for _, _, b, _ in found)].split())
+    assert SECRET.encode() in (base64.b64decode(inside) if pack is not gzip.compress else gzip.decompress(base64.b64decode(inside)))
+
+
+def test_key_words_count_before_wrapped_base64():
+    value = "hunter" * 20
+    code = base64.encodebytes(value.encode()).decode().strip()
+    text = f'password = "{code}" end'
+    assert (0, 0, text.index('" end'), 1) in secret_scan.scan(text)
+
+
 def test_long_lines_take_linear_time():
     text = "C:\\users " + "plain words " * 200_000
     assert secret_scan.scan(text) == []
