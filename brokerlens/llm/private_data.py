@@ -109,10 +109,11 @@ def find_private_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min_
                  F.flatten(F.array(*[fixed_spans(text, k) for k in PATTERNS])).alias("fixed"), tokens.alias("tokens"))
      .write.parquet(path))
     stored = spark.read.parquet(path)
-    mentions = (stored.select("row", "fixed", F.explode("tokens").alias("t")).where("t.context != ''")
+    mentions = (stored.select("row", "fixed", F.explode("tokens").alias("t"))
                 .select("row", "t.*", F.get(F.filter("fixed", lambda s: (s["start"] < F.col("t.end")) & (
                     s["end"] > F.col("t.start"))), F.lit(0))["kind"].alias("kind")))
-    known = discover(mentions.select("context", "instance", "kind"), rounds, min_seeds, min_score)
+    # Only mentions with two words before them can teach; what is learned holds for all.
+    known = discover(mentions.where("context != ''").select("context", "instance", "kind"), rounds, min_seeds, min_score)
     rank = F.array_position(F.array(*[F.lit(k) for k in PATTERNS]), F.col("kind")).cast("int") - 1
     found = (mentions.where("kind IS NULL").drop("kind").join(known, "instance").groupBy("row").agg(
         F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind")).alias("found")))

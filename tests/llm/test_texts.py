@@ -112,6 +112,15 @@ def test_contexts_reveal_identifiers_without_a_pattern(spark):
     assert found[13] == []
 
 
+def test_learned_identifiers_are_reported_wherever_they_stand(spark):
+    known = [f"please write to user{i}@mail.example.com today" for i in range(12)]
+    docs = documents(spark, [*known, "please write to user77@localhost today", "user77@localhost opens a text",
+                             "list: 12 user77@localhost"])
+    found = {r["doc_id"]: r["found"] for r in private_data.find_private_data(docs).collect()}
+    assert [[(s["kind"], s["start"]) for s in found[i]] for i in (12, 13, 14)] == [
+        [("email", 16)], [("email", 0)], [("email", 9)]]
+
+
 def test_license_places_and_labels(spark):
     texts = ["Under the MIT License. Under the mit license!", "Apache License, Version 2.0", "CC BY-NC",
              "licensed under the GNU General Public License, version 3", "the license of mit", "under the mit"]
