@@ -2,9 +2,10 @@
 
 Every licence phrase is looked up by its rarest word: the one found in the
 fewest documents of the corpus.  Where that word stands, the other words of
-the phrase must stand at their places relative to it; the share of them that
-do, weighted by rarity, is the score.  A notice counts when the score is high
-enough and the phrase's key words all match.
+the phrase must stand near their places relative to it, so that a few words
+more or less do no harm; the share of them that do, weighted by rarity, is the
+score.  A notice counts when the score is high enough and each of the phrase's
+keys stands there word for word.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from brokerlens.llm.native_text import read
 
 @dataclass(frozen=True)
 class Phrase:
-    """``key`` must be part of ``text`` and match whole; by default all of it must."""
+    """Each of ``keys`` must be part of ``text`` and match whole; by default all of it must."""
 
     label: str
     text: str
-    key: str = ""
+    keys: tuple[str, ...] = ()
 
 
 #: Phrases that must stand word for word.
@@ -38,18 +39,30 @@ EXACT = (
 )
 #: Wording of common public licences, which may differ in a few words.
 WORDING = (
-    Phrase("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Phrase("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    Phrase("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    Phrase("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Phrase("gpl-3", "licensed under the gnu general public license version 3",
+           ("gnu general public license", "version 3")),
+    Phrase("gpl-3", "gnu general public license as published by the free software foundation either version 3",
+           ("gnu general public license", "version 3")),
+    Phrase("gpl-2", "licensed under the gnu general public license version 2",
+           ("gnu general public license", "version 2")),
+    Phrase("gpl-2", "gnu general public license as published by the free software foundation either version 2",
+           ("gnu general public license", "version 2")),
+    Phrase("gpl-2", "gnu general public license version 2 as published by the free software foundation",
+           ("gnu general public license", "version 2")),
+    Phrase("lgpl", "under the terms of the gnu lesser general public license", ("gnu lesser general public license",)),
+    Phrase("mpl-2", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
     Phrase("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-           "permission is hereby granted"),
+           ("permission is hereby granted",)),
     Phrase("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           "source and binary forms"),
-    Phrase("cc-by", "creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+           ("source and binary forms",)),
+    Phrase("cc-by", "creative commons attribution 4 0 international license", ("creative commons attribution 4 0",)),
     Phrase("cc-by-sa", "creative commons attribution share alike 4 0 international license",
-           "creative commons attribution share alike"),
+           ("creative commons attribution share alike",)),
+    Phrase("cc-by-sa", "creative commons attribution sharealike 4 0 international license",
+           ("creative commons attribution sharealike",)),
 )
+#: Places by which a word of the wording may stand off.
+SLACK = 3
 _RESULT = ("struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,base_labels:array<string>,"
            "labels:array<string>,score:double>")
 
@@ -87,11 +100,13 @@ def find_licenses(docs: DataFrame, exact: tuple[Phrase, ...] = EXACT, wording: t
     for i, p in enumerate(exact + wording):
         hashes = hash_phrase(p.text)
         weight = np.array([math.log((n_docs + 1) / (df.get(int(h), 0) + 0.5)) + 0.01 for h in hashes])
-        key = hash_phrase(p.key or p.text)
-        at = next(k for k in range(len(hashes)) if np.array_equal(hashes[k:k + len(key)], key))
+        keys = []
+        for key in map(hash_phrase, p.keys or (p.text,)):
+            at = next(k for k in range(len(hashes)) if np.array_equal(hashes[k:k + len(key)], key))
+            keys.append(range(at, at + len(key)))
         # The rarest key word leads to every place where the notice can count.
-        anchor = at + int(np.argmax(weight[at:at + len(key)]))
-        index.append((p.label, i < len(exact), hashes, weight / weight.sum(), at, len(key), anchor))
+        anchor = max((k for key in keys for k in key), key=lambda k: weight[k])
+        index.append((p.label, i < len(exact), hashes, weight / weight.sum(), keys, anchor))
 
     @F.arrow_udf(_RESULT)
     def scan(texts: pa.Array) -> pa.Array:
@@ -100,17 +115,18 @@ def find_licenses(docs: DataFrame, exact: tuple[Phrase, ...] = EXACT, wording: t
             n = np.diff(block.bounds)
             rows = [{"n_words": int(x), "n_base": 0, "first_word": None, "last_word": None, "base_labels": set(),
                      "labels": set(), "score": 0.0} for x in n]
-            for label, is_exact, hashes, weight, at, size, anchor in index:
+            for label, is_exact, hashes, weight, keys, anchor in index:
                 start = np.flatnonzero(block.hashes == hashes[anchor]) - anchor
                 row = np.searchsorted(block.bounds, start + anchor, side="right") - 1
-                score, key = np.zeros(len(start)), np.ones(len(start), dtype=bool)
-                for k, h in enumerate(hashes):
-                    place = start + k
-                    same = (place >= block.bounds[row]) & (place < block.bounds[row + 1])
-                    same[same] = block.hashes[place[same]] == h
-                    score += weight[k] * same
-                    if at <= k < at + size:
-                        key &= same
+                # same[d, k]: word k of the phrase stands d - slack places after its own.
+                slack = 0 if is_exact else SLACK
+                same = np.zeros((2 * slack + 1, len(hashes), len(start)), dtype=bool)
+                for d, k in np.ndindex(same.shape[:2]):
+                    place = start + k + d - slack
+                    inside = (place >= block.bounds[row]) & (place < block.bounds[row + 1])
+                    same[d, k, inside] = block.hashes[place[inside]] == hashes[k]
+                score = weight @ same.any(axis=0)
+                key = np.all([same[:, list(k)].all(axis=1).any(axis=0) for k in keys], axis=0)
                 for s, r, x in zip(start[key], row[key], score[key], strict=True):
                     if x < min_score:
                         continue

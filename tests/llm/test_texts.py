@@ -121,6 +121,20 @@ def test_learned_identifiers_are_reported_wherever_they_stand(spark):
         [("email", 16)], [("email", 0)], [("email", 9)]]
 
 
+def test_official_license_headers_are_known(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version.")
+    texts = [gpl.format(3), gpl.format(2), gpl.format(3).replace("GNU General", "GNU Lesser General"),
+             "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+             "licensed under a Creative Commons Attribution 4.0 International License",
+             "Redistribution and use of it in source and binary forms, with or without any modification, are permitted",
+             "the general public has no license for version 3 of the gnu"]
+    rows = licenses.find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["license"]["labels"] for r in rows] == [
+        ["gpl-3"], ["gpl-2"], ["lgpl"], ["cc-by-sa"], ["cc-by"], ["bsd"], []]
+
+
 def test_license_places_and_labels(spark):
     texts = ["Under the MIT License. Under the mit license!", "Apache License, Version 2.0", "CC BY-NC",
              "licensed under the GNU General Public License, version 3", "the license of mit", "under the mit"]
