@@ -64,6 +64,36 @@ def comparison_periods(as_of: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
     }
 
 
+def months_between_ends(first: str | Column, last: str | Column) -> Column:
+    """All month starts from the first to the last."""
+    return F.sequence(first, last, F.expr("interval 1 month"))
+
+
+def comparison_months(months: DataFrame) -> DataFrame:
+    """(mart_month, period, ref_month): every month that each period of a mart month takes in.
+
+    ``months`` has one column ``mart_month``.  Read by ``ref_month``, the result
+    tells which mart months a month's rows feed.  It has some thirty rows for
+    each mart month, whatever the size of the facts.
+    """
+    m, year = F.col("mart_month"), F.trunc("mart_month", "year")
+    jan = F.month(m) == 1
+
+    def back(n: int) -> Column:
+        return F.add_months(m, -n)
+
+    ends = {
+        "m": (m, m), "m_ly": (back(12), back(12)), "pm": (back(1), back(1)),
+        "pm_ly": (F.when(jan, back(1)).otherwise(back(13)),) * 2,
+        "ytd": (F.when(jan, m).otherwise(year), F.when(jan, m).otherwise(back(1))),
+        "pytd": (F.add_months(year, -12), F.when(jan, back(1)).otherwise(back(13))),
+    }
+    periods = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), months_between_ends(a, b).alias("months"))
+                                  for name, (a, b) in ends.items()]))
+    return months.select("mart_month", periods.alias("p")).select(
+        "mart_month", "p.period", F.explode("p.months").alias("ref_month"))
+
+
 def in_period(c: str | Column, period: tuple[dt.date, dt.date]) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.between(F.lit(period[0]), F.lit(period[1]))
