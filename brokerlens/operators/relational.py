@@ -131,3 +131,22 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], update_i
         for c in target.columns
     ]
     return updated.unionByName(inserted.select(*fill))
+
+
+def merge_as_of(events: DataFrame, snapshots: DataFrame, keys: list[str], at: str) -> DataFrame:
+    """``events`` with the columns of the newest snapshot of their keys on or before ``at``, null where there is none.
+
+    Both sides are sorted together by key and time and each event takes the
+    last snapshot before it, so no event meets more than one.  ``snapshots``
+    has one row per key and ``at``.  Sum a hot key's events per day beforehand:
+    all events of a key are sorted in one task.
+    """
+    found = [c for c in snapshots.columns if c not in (*keys, at)]
+    own = [c for c in events.columns if c not in (*keys, at)]
+    left = events.select(*keys, at, F.lit(1).alias("_side"), F.struct(*own).alias("_event"))
+    right = snapshots.select(*keys, at, F.lit(0).alias("_side"), F.struct(*found).alias("_snapshot"))
+    order = Window.partitionBy(*keys).orderBy(at, "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = left.unionByName(right, allowMissingColumns=True).withColumn(
+        "_last", F.last("_snapshot", ignorenulls=True).over(order))
+    return merged.where("_side = 1").select(*keys, at, *[F.col(f"_event.{c}").alias(c) for c in own],
+                                            *[F.col(f"_last.{c}").alias(c) for c in found])

@@ -153,6 +153,22 @@ def attainment_spine(t: Tables, as_of: dt.date) -> DataFrame:
     return typed.unionByName(zeros)
 
 
+def attainment_spine_rows(t: Tables, as_of: dt.date) -> DataFrame:
+    """The month's keys and attribute sets with their premium; ``is_zero_row`` marks those that only fill gaps.
+
+    Attributes are as delivered: what a later step repairs is still missing here.
+    """
+    m = as_of.replace(day=1)
+    rows = premium_month(t, m).groupBy(*KEY, *HIERARCHY_ATTRS, *SERVICE).agg(
+        F.sum("premium_total").cast("decimal(18,2)").alias("premium_total"))
+    current = pick_greatest(current_hierarchy(t.hierarchy_history, m).select("broker_id", *HIERARCHY_ATTRS), ["broker_id"], [])
+    zeros = missing_premium_keys(t, as_of).join(current, "broker_id", "left").select(
+        *KEY, *HIERARCHY_ATTRS, F.lit(None).cast("int").alias("service_type_id"),
+        F.lit(None).cast("string").alias("service_type_name"), F.lit(0).cast("decimal(18,2)").alias("premium_total"))
+    return rows.withColumn("is_zero_row", F.lit(False)).unionByName(zeros.withColumn("is_zero_row", F.lit(True))).select(
+        *KEY, *HIERARCHY_ATTRS, *SERVICE, "is_zero_row", "premium_total")
+
+
 def _attr_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{a}").alias(a) for a in HIERARCHY_ATTRS])
 
@@ -368,6 +384,10 @@ def missing_premium_keys_job(spark, base_dir, as_of=defaults.AS_OF):
     return missing_premium_keys(Tables(spark, base_dir), as_of)
 
 
+def attainment_spine_rows_job(spark: SparkSession, base_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    return attainment_spine_rows(Tables(spark, base_dir), as_of)
+
+
 def attainment_spine_job(spark, base_dir, as_of=defaults.AS_OF):
     return attainment_spine(Tables(spark, base_dir), as_of)
 

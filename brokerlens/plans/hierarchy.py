@@ -27,6 +27,23 @@ DIM_KEY = ["broker_id", "agreement_id"]
 HH_COLUMNS = [f.name for f in SCHEMAS["hierarchy_history"].fields]
 
 
+def territory_picks(hierarchy_history: DataFrame) -> DataFrame:
+    """The territory a broker counts under each month, in reports and in the hierarchy levels.
+
+    Reports take the lowest territory that is known.  Levels take a whole row,
+    the lowest by advisor, branch and territory, in which the territory may be
+    missing.
+    """
+    row = F.struct("advisor_code", "branch_code", "territory_code")
+    picks = hierarchy_history.groupBy("snapshot_month", "broker_id").agg(
+        F.min("territory_code").alias("report_territory"), F.min(row)["territory_code"].alias("hierarchy_territory"))
+    return picks.withColumn("differs", ~F.col("report_territory").eqNullSafe(F.col("hierarchy_territory")))
+
+
+def territory_picks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return territory_picks(Tables(spark, base_dir).hierarchy_history)
+
+
 def hierarchy_current(hierarchy_history: DataFrame, as_of: dt.date) -> DataFrame:
     m = as_of.replace(day=1)
     rows = hierarchy_history.where(F.col("snapshot_month") <= F.lit(m))

@@ -33,9 +33,14 @@ HALF_LIFE = 12.0
 SECTOR_MONTHS = 0.5
 #: Weight of the assumption that premium follows early quotes one to one; it decides where history says nothing.
 PROPORTIONAL = 0.01
+#: Stands for a null sector in joins; keys are trimmed, so none is a space.
+NO_SECTOR = " "
+#: A month is tested on quotes up to this day, and only after so many months of history.
+TEST_DAY = 15
+TEST_HISTORY = 12
 
 
-def _month_index(c: str) -> F.Column:
+def _month_index(c: str | F.Column) -> F.Column:
     """Months since January 2000."""
     return ((F.year(c) - 2000) * 12 + F.month(c) - 1).cast("double")
 
@@ -90,6 +95,35 @@ def _total_weight(months: F.Column, half_life: float) -> F.Column:
     return step * (1 - F.pow(F.lit(step), months)) / (1 - step)
 
 
+def _project(keys: DataFrame, quoted: F.Column, half_life: float, period: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``usual_premium``, ``usual_quotes`` and ``projected`` to keys with weighted sums of their history.
+
+    ``quoted`` is the number of months before the projected one for which
+    early quotes exist.  With ``period`` columns each value is a projection of
+    its own.
+    """
+    keys = keys.withColumns({
+        "w": _total_weight(F.col("age"), half_life),
+        "bw": _total_weight(F.least(F.col("age"), quoted), half_life)})
+    keys = keys.withColumns({"usual_premium": F.when(F.col("w") > 0, F.col("p") / F.col("w")),
+                             "usual_quotes": F.when(F.col("bw") > 0, F.col("bq") / F.col("bw"))})
+    # Least squares of the relative change of premium on that of early quotes, pooled over the sector's brokers.
+    known = F.col("bq") * F.col("bp") > 0
+    scale = F.col("bq") * F.col("bp") / F.col("bw") * PROPORTIONAL
+    together = F.col("bpq") - F.col("bp") * F.col("bq") / F.col("bw")
+    alone = (F.col("bqq") - F.col("bq") * F.col("bq") / F.col("bw")) * F.col("bp") / F.col("bq")
+    sectors = keys.groupBy(*period, F.coalesce("sector_key", F.lit(NO_SECTOR)).alias("_s")).agg(
+        (F.sum(F.when(known, together + scale)) / F.sum(F.when(known, alone + scale))).alias("response"),
+        F.when(F.sum("bq") > 0, F.sum("bp") / F.sum("bq")).alias("premium_per_quote"))
+    response = F.least(F.greatest(F.coalesce("response", F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
+    own = F.col("usual_premium") * F.when(
+        F.col("usual_quotes") > 0, 1 + response * (F.col("now") / F.col("usual_quotes") - 1)).otherwise(1.0)
+    of_sector = F.coalesce(F.col("premium_per_quote") * F.col("now"), own, F.lit(0.0))
+    projected = (F.col("w") * F.coalesce(own, F.lit(0.0)) + SECTOR_MONTHS * of_sector) / (F.col("w") + SECTOR_MONTHS)
+    return (keys.withColumn("_s", F.coalesce("sector_key", F.lit(NO_SECTOR))).join(sectors, [*period, "_s"], "left")
+            .withColumn("projected", projected).drop("_s", "response", "premium_per_quote"))
+
+
 def premium_projection_model(premium_monthly: DataFrame, daily_quotes: DataFrame, as_of: dt.date,
                              half_life: float = HALF_LIFE) -> DataFrame:
     """Projected month-end premium for ``as_of``'s month.
@@ -117,31 +151,66 @@ def premium_projection_model(premium_monthly: DataFrame, daily_quotes: DataFrame
         F.max(age).alias("age"), F.sum(F.when(age == 0, q).otherwise(0.0)).alias("now"), F.sum(weight * p).alias("p"),
         F.sum(both * p).alias("bp"), F.sum(both * q).alias("bq"), F.sum(both * p * q).alias("bpq"),
         F.sum(both * q * q).alias("bqq"))
-    keys = keys.withColumns({
-        "w": _total_weight(F.col("age"), half_life),
-        "bw": _total_weight(F.least(F.col("age"), F.coalesce(quoted, F.lit(0))), half_life)})
-    keys = keys.withColumns({"usual_premium": F.when(F.col("w") > 0, F.col("p") / F.col("w")),
-                             "usual_quotes": F.when(F.col("bw") > 0, F.col("bq") / F.col("bw"))})
-    # Least squares of the relative change of premium on that of early quotes, pooled over the sector's brokers.
-    known = F.col("bq") * F.col("bp") > 0
-    scale = F.col("bq") * F.col("bp") / F.col("bw") * PROPORTIONAL
-    together = F.col("bpq") - F.col("bp") * F.col("bq") / F.col("bw")
-    alone = (F.col("bqq") - F.col("bq") * F.col("bq") / F.col("bw")) * F.col("bp") / F.col("bq")
-    sectors = keys.groupBy(F.col("sector_key").alias("_s")).agg(
-        (F.sum(F.when(known, together + scale)) / F.sum(F.when(known, alone + scale))).alias("response"),
-        F.when(F.sum("bq") > 0, F.sum("bp") / F.sum("bq")).alias("premium_per_quote"))
-    response = F.least(F.greatest(F.coalesce("response", F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
-    own = F.col("usual_premium") * F.when(
-        F.col("usual_quotes") > 0, 1 + response * (F.col("now") / F.col("usual_quotes") - 1)).otherwise(1.0)
-    of_sector = F.coalesce(F.col("premium_per_quote") * F.col("now"), own, F.lit(0.0))
-    projected = (F.col("w") * F.coalesce(own, F.lit(0.0)) + SECTOR_MONTHS * of_sector) / (F.col("w") + SECTOR_MONTHS)
-    return keys.join(sectors, F.col("sector_key").eqNullSafe(F.col("_s")), "left").select(
+    projected = _project(keys, F.coalesce(quoted, F.lit(0)), half_life)
+    return projected.select(
         "broker_id", "sector_key", m.alias("ref_month"), F.col("now").cast("bigint").alias("partial_effort"),
         F.col("usual_quotes").alias("usual_effort"), F.col("usual_premium").cast("decimal(18,2)").alias("usual_premium"),
         F.when(F.col("p") != 0, "broker").otherwise("sector").alias("model_level"),
-        projected.cast("decimal(18,2)").alias("projected_premium"))
+        F.col("projected").cast("decimal(18,2)").alias("projected_premium"))
 
 
 def premium_projection_model_job(spark: SparkSession, base_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
     return premium_projection_model(t.premium_monthly, t.daily_quotes, as_of)
+
+
+def premium_projection_backtest(premium_monthly: DataFrame, daily_quotes: DataFrame,
+                                half_life: float = HALF_LIFE) -> DataFrame:
+    """Errors of the projection model in months that it has not seen, against repeating the month before.
+
+    All months are projected in one pass: a month's weight grows with time
+    instead of fading with age, so the sums before any month are running sums
+    of one window per broker and sector.  The window ends the month before, and
+    quotes count by the day they were reported on, so nothing looks ahead.
+    """
+    key, x = ["broker_id", "sector_key"], F.col("x")
+    sector = norm_key("sector_name").alias("sector_key")
+    premium = premium_monthly.select("broker_id", sector, _month_index("ref_month").alias("x"), "ref_month",
+                                     F.col("premium_total").alias("premium"))
+    first = premium_monthly.agg(F.min("ref_month")).scalar()
+    tested = premium_monthly.where(F.col("ref_month") >= F.add_months(first, TEST_HISTORY)).select(
+        "ref_month", _month_index("ref_month").alias("x")).distinct()
+    early = daily_quotes.where(F.dayofmonth("ref_date") <= TEST_DAY)
+    first_quoted = early.agg(_month_index(F.min("ref_date"))).scalar()
+    # A key is projected in the months of its premium and the three after.
+    asked = premium.select(*key, F.explode(F.array(*[x + i for i in range(4)])).alias("x")).distinct()
+    rows = premium.select(*key, "x", "premium", F.lit(0).alias("quotes"), x.alias("known"), F.lit(0).alias("asked")).unionByName(
+        early.select("broker_id", sector, _month_index("ref_date").alias("x"), F.lit(0).cast("decimal(18,2)").alias("premium"),
+                     F.col("effort_quotes").alias("quotes"), _month_index("ref_date").alias("known"), F.lit(0).alias("asked"))
+    ).unionByName(asked.select(*key, "x", F.lit(0).cast("decimal(18,2)").alias("premium"), F.lit(0).alias("quotes"),
+                               F.lit(None).cast("double").alias("known"), F.lit(1).alias("asked")))
+    months = rows.groupBy(*key, "x").agg(
+        F.coalesce(F.sum("premium"), F.lit(0)).cast("decimal(18,2)").alias("actual"),
+        F.coalesce(F.sum("quotes"), F.lit(0)).cast("double").alias("now"), F.max("known").alias("known"),
+        F.max("asked").alias("asked")).withColumn("premium", F.col("actual").cast("double"))
+    by_key = Window.partitionBy(*key).orderBy("x")
+    before, p, q = by_key.rangeBetween(Window.unboundedPreceding, -1), F.col("premium"), F.col("now")
+    weight, fade = F.pow(F.lit(2.0), x / half_life), F.pow(F.lit(2.0), -x / half_life)
+    both = F.when(x >= first_quoted, weight).otherwise(0.0)
+    sums = {"p": weight * p, "bp": both * p, "bq": both * q, "bpq": both * p * q, "bqq": both * q * q}
+    keys = months.select(
+        *key, "x", "actual", "now", "asked", F.coalesce(x - F.min("known").over(before), F.lit(0.0)).alias("age"),
+        F.coalesce(F.sum("actual").over(by_key.rangeBetween(-1, -1)), F.lit(0)).cast("decimal(18,2)").alias("naive"),
+        *[(F.coalesce(F.sum(v).over(before), F.lit(0.0)) * fade).alias(name) for name, v in sums.items()])
+    keys = keys.where("asked = 1").join(F.broadcast(tested), "x")  # one row for each month of the facts
+    quoted = F.greatest(F.coalesce(x - first_quoted, F.lit(0.0)), F.lit(0.0))
+    money = F.col("projected").cast("decimal(18,2)")
+    return _project(keys, quoted, half_life, ("ref_month",)).groupBy("ref_month").agg(
+        F.count("*").alias("keys"), *[F.sum(v).cast("decimal(18,2)").alias(name) for name, v in (
+            ("actual_premium", F.col("actual")), ("projected_premium", money),
+            ("naive_error", F.abs(F.col("actual") - F.col("naive"))), ("projection_error", F.abs(F.col("actual") - money)))])
+
+
+def premium_projection_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return premium_projection_backtest(t.premium_monthly, t.daily_quotes)

@@ -3,6 +3,7 @@
 * ``duplicate_row_report``: repeated rows per table (rows equal in every column).
 * ``orphan_references``: references that point to nothing.
 * ``key_spelling_audit``: raw spellings of line, unit and sector names with their key.
+* ``key_spelling_suggestions``: known keys that unknown spellings probably meant.
 * ``late_row_report``: fact rows that arrived after their period closed.
 * ``budget_revision_report``: budget keys with more than one row in a month.
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from brokerlens import defaults
 from brokerlens.functions.exprs import norm_key
+from brokerlens.operators.spelling import near_texts
 from brokerlens.sources.tables import SOURCE_TABLES, Tables
 
 
@@ -96,6 +98,24 @@ def key_spelling_audit(t: Tables) -> DataFrame:
     return _union(parts)
 
 
+#: The keys that budgets and targets know.
+KNOWN_KEYS = {"line": ("AUTOMOVEL", "RESIDENCIAL", "VIDA"),
+              "sector": ("INDIVIDUAIS", "CAMINHAO", "FROTA", "MOTO", "INDETERMINADO")}
+
+
+def key_spelling_suggestions(t: Tables, known: dict[str, tuple[str, ...]] = KNOWN_KEYS, max_distance: int = 2) -> DataFrame:
+    """For each line or sector spelling that is no known key, the known keys within ``max_distance`` edits.
+
+    Only distinct spellings are compared.  The report suggests; it changes no table.
+    """
+    kind = F.when(F.col("column_name") == "sector_name", "sector").otherwise("line")
+    keys = t.spark.createDataFrame([(k, v) for k, values in known.items() for v in values], "kind string, text string")
+    spellings = (key_spelling_audit(t).where("normalized IS NOT NULL").groupBy(kind.alias("kind"), F.col("normalized").alias("text"))
+                 .agg(F.sum("row_count").alias("row_count")).join(keys, ["kind", "text"], "left_anti"))
+    return spellings.join(near_texts(spellings, keys, max_distance), ["kind", "text"], "left").select(
+        "kind", F.col("text").alias("spelling"), "suggestion", "distance", "row_count")
+
+
 def late_row_report(t: Tables, close_days: int = defaults.CLOSE_DAYS) -> DataFrame:
     def monthly(name: str, df: DataFrame) -> DataFrame:
         late = F.to_date("loaded_at") > F.date_add(F.last_day("ref_month"), close_days)
@@ -124,6 +144,10 @@ def duplicate_row_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_row_report(Tables(spark, base_dir))
 
 
+def key_spelling_suggestions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return key_spelling_suggestions(Tables(spark, base_dir))
+
+
 def orphan_references_job(spark, base_dir):
     return orphan_references(Tables(spark, base_dir))
 
