@@ -1,9 +1,12 @@
 """Quality filter by weak supervision: rules vote, and their accuracies are learned from all documents.
 
-Each rule says good, bad or nothing about a document.  Expectation
-maximisation over the counts of vote patterns estimates how often each rule
-calls a good and a bad document good; the posterior probability of a good
-document then weighs the votes, instead of demanding that every rule passes.
+Each rule says good, bad or nothing about a document, and may well be crude.
+Expectation maximisation over the counts of vote patterns estimates how often
+each rule calls a good and a bad document good; the posterior probability of a
+good document then weighs the votes, instead of demanding that every rule
+passes.  How often a rule accuses a good document is read from a bounded sample
+of labelled ones; otherwise the estimation would take a fault that comes alone
+for noise.
 The patterns are at most three to the number of rules, whatever the corpus,
 so each round of the estimation is one small aggregation.
 """
@@ -21,10 +24,12 @@ from brokerlens.paths import work_root
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+#: Labelled documents that tell how often the rules accuse good ones, at most.
+LABELLED = 20_000
 
 #: Each rule: its name, when it calls a document bad, and when it calls it good; otherwise it abstains.
 RULES = {
-    "length": ("n_words < 10", "n_words >= 50"),
+    "length": ("n_words < 30", "n_words >= 50"),
     "symbols": ("n_symbols > 0.3 * n_words", "n_symbols < 0.05 * n_words"),
     "repeats": ("n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
     "lines": ("n_dup_lines > 0.5 * n_lines", "n_dup_lines < 0.1 * n_lines"),
@@ -93,18 +98,22 @@ def _log_odds(params: dict[str, float], names: list[str]) -> Column:
     return total
 
 
-def learn(voted: DataFrame, names: list[str], max_false_alarm: float = 0.0005, rounds: int = 40,
-          tolerance: float = 1e-3) -> dict[str, float]:
+def learn(voted: DataFrame, names: list[str], rounds: int = 40, tolerance: float = 1e-3) -> dict[str, float]:
     """Share of good documents, and each rule's chance to call a good and a bad document good when it votes.
 
-    The rules are written so that they seldom accuse a good document:
-    ``max_false_alarm`` bounds that chance.  Without the bound the estimation
-    would explain a symptom that comes alone as noise of good documents.
-    The first round takes documents without a bad vote as probably good, and
-    every chance gets one imagined vote either way, which keeps it off 0 and 1.
+    ``voted`` has the votes and ``label``: 1 (good), 0 (bad) or null.  Where
+    there are documents labelled good, they alone set the rules' chances to
+    call a good document good; all else is estimated from all documents.  The
+    first round takes those without a label or a bad vote as probably good.
+    Every chance gets half an imagined vote either way, which keeps it off 0
+    and 1.
     """
     work_root(voted.sparkSession)
-    patterns = voted.groupBy(*names).agg(F.count("*").alias("docs")).coalesce(1).checkpoint()
+    patterns = voted.groupBy(*names, "label").agg(F.count("*").cast("double").alias("docs")).coalesce(1).checkpoint()
+    good_label = F.when(F.col("label") == 1, F.col("docs"))
+    seen = patterns.agg(*[x for v in names for x in (
+        F.sum(F.when(F.col(v) == 1, good_label)).alias(f"{v}_yes"), F.sum(F.when(F.col(v).isNotNull(), good_label)).alias(v))]).first()
+    told = {f"{v}_good": ((seen[f"{v}_yes"] or 0) + 0.5) / (seen[v] + 1) for v in names if seen[v]}
     none_bad = F.lit(True)
     for v in names:
         none_bad = none_bad & (F.coalesce(F.col(v), F.lit(1)) == 1)
@@ -117,9 +126,8 @@ def learn(voted: DataFrame, names: list[str], max_false_alarm: float = 0.0005, r
             for side, w in (("good", good), ("bad", bad)):
                 yes = F.coalesce(F.sum(F.when(F.col(v) == 1, w)), F.lit(0.0))
                 either = F.coalesce(F.sum(F.when(F.col(v).isNotNull(), w)), F.lit(0.0))
-                sums.append(((yes + 1) / (either + 2)).alias(f"{v}_{side}"))
-        new = {k: 0.5 if x is None else x for k, x in patterns.withColumn("_p", p).agg(*sums).first().asDict().items()}
-        new |= {f"{v}_good": max(new[f"{v}_good"], 1 - max_false_alarm) for v in names}
+                sums.append(((yes + 0.5) / (either + 1)).alias(f"{v}_{side}"))
+        new = {k: 0.5 if x is None else x for k, x in patterns.withColumn("_p", F.coalesce("label", p)).agg(*sums).first().asDict().items()} | told
         moved = max(abs(new[k] - params.get(k, 2)) for k in new)
         params = new
         if moved < tolerance:
@@ -128,11 +136,14 @@ def learn(voted: DataFrame, names: list[str], max_false_alarm: float = 0.0005, r
     return params
 
 
-def judge(measured: DataFrame, min_probability: float = 0.5) -> DataFrame:
+def judge(measured: DataFrame, labels: DataFrame | None = None, min_probability: float = 0.5,
+          max_labelled: int = LABELLED) -> DataFrame:
     """``measured`` with ``quality`` (probability of a good document), ``base_failed`` and ``kept``.
 
     Takes what ``measure`` returns.  Texts are measured twice, to learn and to
     judge; storing the measured rows instead would copy the corpus.
+    ``labels`` (doc_id, quality 1 or 0) helps to learn; of more than
+    ``max_labelled`` rows a fixed sample by hash counts.
     Documents with fewer than ten words, or with over a fifth of their words
     in repeated windows, fail whatever the votes say.  Null and empty texts
     fail.  Repeated rows are judged alike; an empty table stays empty.
@@ -140,7 +151,13 @@ def judge(measured: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """
     named = votes()
     voted = measured.withColumns(named)
-    params = learn(voted.select(*named), list(named))
+    if labels is None:
+        labelled = voted.select(*named, F.lit(None).cast("double").alias("label"))
+    else:
+        sample = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
+                  .agg(F.min("quality").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+        labelled = voted.select("doc_id", *named).join(F.broadcast(sample), "doc_id", "left").select(*named, "label")
+    params = learn(labelled, list(named))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     quality = 1 / (1 + F.exp(-_log_odds(params, list(named))))
@@ -151,6 +168,6 @@ def judge(measured: DataFrame, min_probability: float = 0.5) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    return judge(measure(docs)).select(
+    return judge(measure(docs), read(spark, base_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "quality")

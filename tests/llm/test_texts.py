@@ -165,6 +165,35 @@ def test_quality_verdicts_agree_with_labels(spark, sf_mid):
     assert right.first()[0] > 0.97
 
 
+def test_votes_are_weighed_and_not_all_must_pass(spark, sf_mid):
+    """A crude rule's accusation alone does not cost a document its place; a reliable one's does."""
+    docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
+    named = quality_rules.votes()
+    judged = quality_rules.judge(quality_rules.measure(docs), labels).where("NOT base_failed").withColumns(named)
+    bad = sum((F.coalesce(F.col(v), F.lit(1)) == 0).cast("int") for v in named)
+    single = judged.where(bad == 1).groupBy("vote_length", "vote_symbols").agg(
+        F.count("*").alias("n"), F.count_if("kept").alias("kept")).collect()
+    short = [r for r in single if r["vote_length"] == 0]
+    symbols = [r for r in single if r["vote_symbols"] == 0]
+    assert sum(r["n"] for r in short) > 0 and all(r["kept"] == r["n"] for r in short)
+    assert sum(r["n"] for r in symbols) > 0 and all(r["kept"] == 0 for r in symbols)
+
+
+def test_learned_accuracies_match_those_of_made_up_votes(spark):
+    """Votes are drawn with known accuracies, a tenth of the rows keep their label."""
+    rng, chances = random.Random(4), {"a": (0.95, 0.3), "b": (0.8, 0.5), "c": (0.99, 0.1)}
+    rows = []
+    for i in range(20_000):
+        good = rng.random() < 0.7
+        rows.append((*(int(rng.random() < c[not good]) if rng.random() < 0.9 else None for c in chances.values()),
+                     float(good) if i % 10 == 0 else None))
+    params = quality_rules.learn(spark.createDataFrame(rows, "a int, b int, c int, label double"), list(chances))
+    assert params["share"] == pytest.approx(0.7, abs=0.03)
+    for name, (good, bad) in chances.items():
+        assert params[f"{name}_good"] == pytest.approx(good, abs=0.04)
+        assert params[f"{name}_bad"] == pytest.approx(bad, abs=0.04)
+
+
 def test_raking_meets_every_target(spark):
     cells = spark.createDataFrame([(s, g, 10 + 7 * i) for i, (s, g) in enumerate(
         (s, g) for s in "abc" for g in ("x", None))], "source string, lang string, tokens bigint")
