@@ -33,27 +33,41 @@ def kept_rows(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataF
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return kept_rows(docs, lambda d: quality_rules.judge(quality_rules.measure(d)).where("kept"))
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts are rejected; repeated rows are judged alike.
+    """
+    labels = read(spark, sf_dir, "labels")
+    return kept_rows(docs, lambda d: quality_rules.judge(quality_rules.measure(d), labels).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other keep the one with the smallest id.
+    """Of documents that are near copies of each other keep one: the smallest id, and of its texts the smallest hash.
 
-    Of rows that share that id one stays.  Rows without an id all stay.
+    A row is known by its id and its text, so different texts that share an id
+    are judged apart.  Of rows equal in both one stays, always the same.  Rows
+    without an id all stay, and so do null and empty texts of different ids.
     """
-    classes = similarity_join.near_duplicates(docs.select("doc_id", "text"))
-    marked = classes.groupBy("doc_id").agg(F.max(F.col("class_id") != F.col("doc_id")).alias("copy"),
-                                           F.count("*").alias("n")).where("copy OR n > 1").checkpoint()
+    text_hash = F.xxhash64("text")
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash.alias("_text")))
+    classes = similarity_join.near_duplicates(docs.select(name.alias("doc_id"), "text"))
+    marked = (classes.groupBy("doc_id").agg(F.max(F.col("class_id") != F.col("doc_id")).alias("copy"), F.count("*").alias("n"))
+              .where("copy OR n > 1").select("doc_id.*", "copy").checkpoint())
+    few = marked.count() <= BROADCAST_IDS
 
     def without(rows: DataFrame) -> DataFrame:
-        ids = marked.select("doc_id")
-        return rows.join(F.broadcast(ids) if marked.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
+        ids = marked.select("doc_id", "_text")
+        return rows.withColumn("_text", text_hash).join(F.broadcast(ids) if few else ids, ["doc_id", "_text"], "left_anti")
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        repeated = rows.withColumn("_text", text_hash).join(marked.where("NOT copy"), ["doc_id", "_text"], "left_semi")
+        first = F.min(F.struct(F.xxhash64(*rows.columns).alias("_row"), *rows.columns)).alias("_first")
+        return repeated.groupBy("doc_id", "_text").agg(first).select("_first.*")
 
-    single, repeated = kept_rows(docs, without), marked.where("NOT copy").select("doc_id")
-    if repeated.isEmpty():
+    single = kept_rows(docs, without)
+    if marked.where("NOT copy").isEmpty():
         return single
-    return single.unionByName(kept_rows(docs, lambda d: d.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+    return single.unionByName(kept_rows(docs, one_of_each))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
