@@ -32,7 +32,7 @@ from brokerlens.llm.native_text import read
 from brokerlens.paths import new_run_dir, work_root
 
 #: Bytes of text whose words are encoded together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 #: Bytes of distinct words given to the tokenizers at once.
 PART_BYTES = 256 << 10
 #: Stands before each part, so that no word is the first of its text; its tokens are dropped.
