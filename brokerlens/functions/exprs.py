@@ -115,6 +115,11 @@ def zero_pad(c: str | Column, width: int = 2) -> Column:
     return F.lpad(col(c).cast("string"), width, "0")
 
 
+def month_year(d: str | Column) -> Column:
+    """A date's month as the alert messages print it, such as ``06/2025``."""
+    return F.concat_ws("/", zero_pad(F.month(col(d))), F.year(col(d)).cast("string"))
+
+
 def format_percent(c: str | Column) -> Column:
     """Two decimals, point as decimal mark, comma thousands separators, then '%'."""
     return F.concat(F.format_number(col(c), 2), F.lit("%"))

@@ -35,6 +35,7 @@ from brokerlens.functions.exprs import (
     first_name,
     format_percent,
     month_label,
+    month_year,
     safe_ratio,
     uuid_from,
     ellipsize,
@@ -359,7 +360,7 @@ def template_variables(targets: DataFrame, inputs: AlertInputs, image_url: str =
     per_user = (targets.select("publication_id", "user_id", "reference_at")
                 .join(profile, "user_id", "left").join(digest, "user_id", "left")
                 .join(coverage, "user_id", "left"))
-    month_text = (add_months(now.date(), 1) if alert_id in (2, 15) else now.date()).strftime("%m/%Y")
+    month_text = month_year(F.lit(add_months(now.date(), 1) if alert_id in (2, 15) else now.date()))
     binds = F.explode(F.array(*[
         F.struct(F.lit(i).cast("int").alias("variable_id"), F.lit(n).alias("variable_name"),
                  F.lit(e).cast("int").alias("validate_empty"))
@@ -367,7 +368,7 @@ def template_variables(targets: DataFrame, inputs: AlertInputs, image_url: str =
     ])).alias("b")
     v = F.col("variable_id")
     value = (
-        F.when(v == 8, F.lit(month_text))
+        F.when(v == 8, month_text)
         .when((v == 28) & F.lit(alert_id == 19), F.lit(image_url))
         .when(v == 39, F.col("first_name"))
         .when((v == 40) & F.lit(alert_id in (7, 18, 19)), F.col("digest"))

@@ -104,9 +104,9 @@ def broker_hierarchy(t: Tables, month: dt.date) -> DataFrame:
 
 
 def premium_month(t: Tables, month: dt.date) -> DataFrame:
-    """Month ``month`` of the premium fact with its line and sector keys, shared by every step."""
-    return t.shared(("premium_month", month),
-                    lambda: keyed(t.premium_monthly).where(F.col("ref_month") == F.lit(month)))
+    """Month ``month`` of the premium fact with its keys and the columns that the mart reads, shared by every step."""
+    return t.shared(("premium_month", month), lambda: keyed(t.premium_monthly).where(F.col("ref_month") == F.lit(month)).select(
+        "ref_month", "sector_name", *KEY, *HIERARCHY_ATTRS, *SERVICE, *PREMIUM_MEASURES, *PROJECTIONS))
 
 
 def current_brokers(t: Tables, month: dt.date) -> DataFrame:
@@ -285,6 +285,14 @@ def renewal_history(t: Tables, as_of: dt.date) -> DataFrame:
     return t.shared(("renewal_history", as_of), lambda: _renewal_history(t.renewals_monthly, as_of))
 
 
+def share_inputs(t: Tables, as_of: dt.date) -> None:
+    """Store the mart's shared inputs, which do not depend on each other, at the same time."""
+    month = as_of.replace(day=1)
+    t.share_together([
+        lambda: quote_history(t, as_of), lambda: premium_history(t, as_of), lambda: premium_month(t, month),
+        lambda: renewal_history(t, as_of), lambda: broker_hierarchy(t, month), lambda: current_brokers(t, month)])
+
+
 def _in_periods(df: DataFrame) -> DataFrame:
     return df.where(F.col("_in_periods")).drop("_in_periods")
 
@@ -356,16 +364,13 @@ def consolidate(t: Tables, as_of: dt.date) -> DataFrame:
         .withColumnRenamed("budget_m", "budget_amount").withColumnRenamed("budget_ytd", "budget_amount_ytd"),
         _in_periods(renewal_history(t, as_of)),
     ]
-    out = ranked
-    joined_cols = []
-    for i, tbl in enumerate(tables):
-        cols = [c for c in tbl.columns if c not in KEY]
-        joined_cols += cols
-        tagged = tbl.select(*[F.col(k).alias(f"_k{i}_{j}") for j, k in enumerate(KEY)], *cols)
-        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}_{j}")) for j, k in enumerate(KEY)])
-        out = out.join(tagged, cond & F.col("_primary"), "left")
-    out = out.select(*[F.col(c) for c in ranked.columns],
-                     *[F.coalesce(F.col(c), F.lit(0)).cast(_sum_type(c)).alias(c) for c in joined_cols])
+    # The tables have one row per key each; one grouping brings them together, so the spine is joined once.
+    joined_cols = [c for table in tables for c in table.columns if c not in KEY]
+    measures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).groupBy(
+        *[F.col(k).alias(f"_{k}") for k in KEY]).agg(*[F.max(c).alias(c) for c in joined_cols])
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY])
+    out = ranked.join(measures, same_key & F.col("_primary"), "left").select(
+        *ranked.columns, *[F.coalesce(F.col(c), F.lit(0)).cast(_sum_type(c)).alias(c) for c in joined_cols])
     return out.select(
         F.lit(m).alias("ref_month"), F.lit(as_of).alias("as_of_date"), "broker_id", *HIERARCHY_ATTRS, *SERVICE,
         F.col("line_key").alias("line_name"), F.col("sector_key").alias("sector_name"),

@@ -28,21 +28,19 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
 
 
 def duplicate_counts(name: str, df: DataFrame) -> DataFrame:
-    """All, distinct and repeated rows of one table.
+    """All, distinct and repeated rows of one table, in one pass.
 
-    Only row hashes are shuffled for the whole table; full rows are compared
-    where a hash repeats, so rows that merely share a hash stay apart.
+    Rows count as equal if two 64-bit hashes of all their columns are, taken
+    in opposite order.  Different rows that agree in both are not to be
+    expected below some 10^18 rows.
     """
     # The hash skips nulls, so their places are hashed too.
     nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
-    hashed = df.withColumn("_h", F.xxhash64(nulls, *df.columns))
-    per_hash = hashed.groupBy("_h").agg(F.count("*").alias("_n"))
-    alike = hashed.join(per_hash.where("_n > 1").select("_h"), "_h", "left_semi").distinct()
-    counts = per_hash.agg(F.sum("_n").alias("total"), F.count_if(F.col("_n") == 1).alias("single")).unionByName(
-        alike.agg(F.lit(0).cast("long").alias("total"), F.count("*").alias("single")))
-    total, distinct = F.coalesce(F.sum("total"), F.lit(0)), F.sum("single")
-    return counts.agg(total.alias("total_rows"), distinct.alias("distinct_rows"),
-                      (total - distinct).alias("repeated_rows")).select(F.lit(name).alias("table_name"), "*")
+    per_row = df.groupBy(F.xxhash64(nulls, *df.columns).alias("_a"), F.xxhash64(*reversed(df.columns), nulls).alias("_b")).agg(
+        F.count("*").alias("_n"))
+    total, distinct = F.coalesce(F.sum("_n"), F.lit(0)), F.count("*")
+    return per_row.agg(total.alias("total_rows"), distinct.alias("distinct_rows"),
+                       (total - distinct).alias("repeated_rows")).select(F.lit(name).alias("table_name"), "*")
 
 
 def duplicate_row_report(t: Tables, tables=SOURCE_TABLES) -> DataFrame:

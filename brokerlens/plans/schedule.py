@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brokerlens import defaults
 from brokerlens.functions.calendar import add_months, is_business_day
-from brokerlens.functions.exprs import uuid_from
+from brokerlens.functions.exprs import month_year, uuid_from
 from brokerlens.paths import new_run_dir
 from brokerlens.plans.alerts import (
     DAILY_RULE, HEADER_SCHEMA, VARIABLE_SCHEMA, AlertInputs, Outbox, advisor_digest, portfolio_coverage,
@@ -63,7 +63,7 @@ def message_variables(headers: DataFrame, due: DataFrame, bindings: DataFrame, i
     """A row for each header and variable that its alert binds."""
     now = inputs.now
     alert, v = F.col("alert_id"), F.col("variable_id")
-    months = {n: add_months(now.date(), n).strftime("%m/%Y") for n in (0, 1)}
+    months = {n: month_year(F.lit(add_months(now.date(), n))) for n in (0, 1)}
     value = (F.when(v == 8, F.when(alert.isin(2, 15), months[1]).otherwise(months[0]))
              .when((v == 28) & (alert == 19), F.col("image_url"))
              .when(v == 39, F.col("first_name"))

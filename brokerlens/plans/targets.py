@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerlens import defaults
-from brokerlens.functions.calendar import day_counts
+from brokerlens.functions.calendar import day_counts, resolve_as_of
 from brokerlens.functions.exprs import norm_key, round_ratio
 from brokerlens.functions.sqltext import ratio_sql
 from brokerlens.paths import new_run_dir
@@ -227,9 +227,15 @@ def attach_targets(mart: DataFrame, targets: DataFrame) -> DataFrame:
 
 def budget_attainment(t: Tables, as_of: dt.date, renewal_index: DataFrame,
                       holidays: Iterable[dt.date] = ()) -> DataFrame:
-    """The 209-column mart of ``as_of``'s month."""
-    mart = at.consolidate(t, as_of)
-    return attach_targets(mart, sales_targets(t, as_of, renewal_index, holidays))
+    """The 209-column mart of ``as_of``'s month.  Its measures and its targets are worked out side by side."""
+    def measures() -> DataFrame:
+        return t.shared(("consolidated", as_of), lambda: at.consolidate(t, as_of))
+
+    def targets() -> DataFrame:
+        return t.shared(("sales_targets", as_of), lambda: sales_targets(t, as_of, renewal_index, holidays))
+
+    t.share_together([measures, targets])
+    return attach_targets(measures(), targets())
 
 
 def load_attainment(spark: SparkSession, mart: DataFrame, path: str, as_of: dt.date) -> LoadAudit:
@@ -279,9 +285,14 @@ def learned_renewal_index(t: Tables, as_of: dt.date) -> DataFrame:
         F.col("ref_month") == F.lit(m)).select("territory_code", F.col("projected_rate").alias("rate"))
 
 
-def budget_attainment_mart_job(spark, base_dir, as_of=defaults.AS_OF):
-    """Build the mart with the learned renewal index, load its month and read it back."""
+def budget_attainment_mart_job(spark: SparkSession, base_dir: str, as_of: dt.date | None = defaults.AS_OF) -> DataFrame:
+    """Build the mart with the learned renewal index, load its month and read it back.
+
+    Without a run date the mart is that of yesterday.
+    """
+    as_of = resolve_as_of(as_of, dt.datetime.now())
     t = Tables(spark, base_dir, persist_shared=True)
+    at.share_inputs(t, as_of)
     mart = budget_attainment(t, as_of, learned_renewal_index(t, as_of), defaults.HOLIDAYS)
     path = new_run_dir(spark, "attainment")
     schema = mart.schema

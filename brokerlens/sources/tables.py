@@ -10,6 +10,10 @@ column pruning still reach Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -203,11 +207,22 @@ class Tables:
             self._shared[key] = df.checkpoint(eager=True) if self.persist_shared else df
         return self._shared[key]
 
+    def share_together(self, builds: list[Callable[[], DataFrame]]) -> None:
+        """Run several ``shared`` calls at once, so that small jobs fill the cluster instead of queueing.
+
+        Where nothing is materialised there is nothing to run.
+        """
+        if not self.persist_shared:
+            return
+        with ThreadPoolExecutor(len(builds)) as pool:
+            for done in [pool.submit(inheritable_thread_target(self.spark)(build)) for build in builds]:
+                done.result()
+
     def release(self) -> None:
         self._shared.clear()
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS or name in ("shared", "release"):
+        if name.startswith("_") or name not in SCHEMAS or name in ("shared", "share_together", "release"):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
