@@ -535,13 +535,12 @@ def sql_params(now: dt.datetime = defaults.NOW, holidays: Iterable[dt.date] = de
     d = data_date(now)
     c = d.replace(day=1)
     prev = add_months(c, -1)
-    now_prev = add_months(now.date().replace(day=1), -1)
     from brokerlens.functions.exprs import PT_BR_MONTHS
     hol = ", ".join(f"DATE '{h.isoformat()}'" for h in sorted(set(holidays)))
     return {
         "nowm": now.date().replace(day=1).isoformat(), "lo": add_months(d, -12).isoformat(),
         "c": c.isoformat(), "prev": prev.isoformat(), "prev_label": PT_BR_MONTHS[prev.month - 1],
-        "now_prev_label": PT_BR_MONTHS[now_prev.month - 1], "today": now.date().isoformat(),
+        "today": now.date().isoformat(),
         "now": now.isoformat(sep=" "), "business_day": "true" if is_business_day(now.date(), holidays) else "false",
         "holidays": f"SELECT * FROM (VALUES {', '.join(f'({h})' for h in hol.split(', '))}) v(h)" if hol
         else "SELECT CAST(NULL AS DATE) AS h WHERE false",
@@ -611,60 +610,17 @@ _AVG_SQL = """wk AS (
     GROUP BY tax_root, advisor_code
 )"""
 
-_SUMMARY_SQL = """summary AS (
-    SELECT z.tax_root, max(z.broker_id) AS broker_id, max(z.broker_name) AS broker_name,
-           max(z.advisor_code) AS advisor_code, CAST(0 AS BIGINT) AS quotes_current,
-           CAST(sum(coalesce(a.adjusted_avg, 0)) AS BIGINT) AS avg_quotes,
-           max(p.peak_month) AS peak_month,
-           CAST(sum(coalesce(p.peak_quotes, 0)) AS BIGINT) AS peak_quotes,
-           max(coalesce(v.month_label, '0')) AS prev_month_label,
-           CAST(sum(coalesce(v.quotes_prev, 0)) AS BIGINT) AS prev_quotes
-    FROM zero z
-    LEFT JOIN average a ON a.tax_root = z.tax_root AND a.advisor_code = z.advisor_code
-    LEFT JOIN peak p ON p.tax_root = z.tax_root AND p.advisor_code = z.advisor_code
-    LEFT JOIN prev v ON v.tax_root = z.tax_root AND v.advisor_code = z.advisor_code
-    GROUP BY z.tax_root
-)"""
-
-_MONTHS_SQL = "['jan','fev','mar','abr','mai','jun','jul','ago','set','out','nov','dez']"
-
 ELIGIBLE_BROKERS_SQL = "WITH" + _HISTORY_SQL + "\nSELECT * FROM eligible"
 ZERO_QUOTE_GROUPS_SQL = "WITH" + _HISTORY_SQL + ",\n" + _ZERO_SQL + "\nSELECT * FROM zero"
 PREVIOUS_MONTH_QUOTES_SQL = "WITH" + _HISTORY_SQL + ",\n" + _PREV_SQL + "\nSELECT * FROM prev"
 PEAK_QUOTE_MONTH_SQL = "WITH" + _HISTORY_SQL + ",\n" + _PEAK_SQL + "\nSELECT * FROM peak"
 COMPARABLE_DAY_AVERAGE_SQL = "WITH" + _HISTORY_SQL + ",\n" + _AVG_SQL + "\nSELECT * FROM average"
-_ALL_MEASURES_SQL = "WITH" + _HISTORY_SQL + ",\n" + ",\n".join(
-    [_ZERO_SQL, _PREV_SQL, _PEAK_SQL, _AVG_SQL, _SUMMARY_SQL])
-INACTIVITY_SUMMARY_SQL = _ALL_MEASURES_SQL + "\nSELECT * FROM summary"
 
 RECIPIENT_PROFILE_SQL = """
 SELECT user_id, upper(split_part(full_name, ' ', 1)) AS first_name, tax_id AS advisor_code
 FROM app_users WHERE active = 1
 """
 
-ADVISOR_DIGEST_SQL = _ALL_MEASURES_SQL + r""",
-b AS (
-    SELECT *, row_number() OVER (PARTITION BY advisor_code ORDER BY avg_quotes, tax_root) AS rn
-    FROM summary
-), lines AS (
-    SELECT advisor_code, avg_quotes, tax_root,
-        (CASE WHEN length(rtrim(broker_name)) > 20 THEN substr(broker_name, 1, 17) || '...'
-              ELSE broker_name END)
-        || ' | Pico de Cotações: ' || coalesce(""" + _MONTHS_SQL + r"""[month(peak_month)], 'Não informado')
-        || ' - ' || CAST(peak_quotes AS VARCHAR) || ' | Qtd de Cotações mês anterior: '
-        || '{now_prev_label}' || ' - ' || CAST(prev_quotes AS VARCHAR) || '\\n' AS line
-    FROM b WHERE rn <= 5
-), body AS (
-    SELECT advisor_code, string_agg(line, chr(10) ORDER BY avg_quotes, tax_root) AS body
-    FROM lines WHERE line IS NOT NULL GROUP BY advisor_code
-)
-SELECT u.user_id,
-    CASE WHEN u.active = 1 AND coalesce(body.body, '') <> ''
-         THEN 'Destacamos 5 corretores: ' || chr(10) || '\\n' || body.body ELSE '' END AS digest
-FROM app_users u LEFT JOIN body ON u.tax_id = body.advisor_code
-WHERE u.phone IS NOT NULL
-"""
-
 PORTFOLIO_COVERAGE_SQL = "WITH" + _HISTORY_SQL + """,
 q AS (SELECT advisor_code, count(DISTINCT tax_root) AS quoted FROM hist
       WHERE bucket = DATE '{c}' GROUP BY advisor_code),

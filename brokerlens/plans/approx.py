@@ -1,7 +1,7 @@
 """Sketch-based reports that stay cheap over the whole daily history.
 
 * ``approx_quoting_groups``: HyperLogLog++ distinct count of broker groups that
-  quoted, per advisor and month (relative standard deviation 1%).
+  quoted, per advisor and month (relative standard deviation under 1%).
 * ``approx_ticket_quantiles``: median and 90th percentile of the new-policy
   ticket per territory with Spark's percentile sketch (rank error 1/10000).
 * ``heavy_quoting_brokers``: brokers whose share of all quote effort is large.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from brokerlens import defaults
 from brokerlens.sources.tables import Tables
 
-HLL_LOG_SIZE = 12
+HLL_LOG_SIZE = 14
 QUANTILE_ACCURACY = 10000
 MUST_LIST_SHARE = 0.01
 MUST_NOT_LIST_SHARE = 0.005

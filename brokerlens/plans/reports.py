@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerlens import defaults
@@ -99,18 +99,20 @@ def _with_premium_or_budget(pb: DataFrame) -> DataFrame:
     return pb.where((F.col("has_premium") == 1) | (F.col("has_budget") == 1))
 
 
+def hierarchy_levels() -> Column:
+    """The (level, code) pairs that a broker counts towards: its advisor, branch and territory, and all."""
+    named = [("advisor", "advisor_code"), ("branch", "branch_code"), ("territory", "territory_code")]
+    return F.array(*[F.struct(F.lit(level).alias("level"), F.col(c).cast("string").alias("code")) for level, c in named],
+                   F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("code")))
+
+
 def attainment_by_level(t: Tables, as_of: dt.date) -> DataFrame:
     m = as_of.replace(day=1)
     pb = _with_premium_or_budget(_auto_premium_budget(t, m))
     h = broker_hierarchy(t, m).select(
         "broker_id", "advisor_code", "branch_code", "territory_code")
     j = pb.join(h, "broker_id", "left")
-    entries = F.array(
-        F.struct(F.lit("advisor").alias("level"), F.col("advisor_code").cast("string").alias("code")),
-        F.struct(F.lit("branch").alias("level"), F.col("branch_code").cast("string").alias("code")),
-        F.struct(F.lit("territory").alias("level"), F.col("territory_code").cast("string").alias("code")),
-        F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("code")))
-    e = j.select("broker_id", "premium", "budget", F.explode(entries).alias("e"))
+    e = j.select("broker_id", "premium", "budget", F.explode(hierarchy_levels()).alias("e"))
     g = e.groupBy(F.col("e.level").alias("level"), F.col("e.code").alias("level_code")).agg(
         F.sum("premium").cast(_D2).alias("premium"), F.sum("budget").cast(_D2).alias("budget"),
         F.count_distinct("broker_id").alias("brokers"))

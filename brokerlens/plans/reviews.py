@@ -1,13 +1,18 @@
-"""Reviews of how territories develop and of how well projections met what happened."""
+"""Reviews of how territories and products develop and of how well projections met what happened."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerlens.functions.exprs import round_ratio
+from brokerlens import defaults
+from brokerlens.functions.calendar import add_months
+from brokerlens.functions.exprs import norm_key, round_ratio, safe_ratio
 from brokerlens.operators.relational import merge_as_of
-from brokerlens.plans.reports import renewal_rate_by_territory
+from brokerlens.plans.attainment import AUTO, broker_hierarchy
+from brokerlens.plans.reports import hierarchy_levels, renewal_rate_by_territory
 from brokerlens.sources.tables import Tables, read_table
 
 _D2 = "decimal(18,2)"
@@ -71,3 +76,74 @@ def territory_quote_trend(daily_quotes: DataFrame, hierarchy_history: DataFrame,
 def territory_quote_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return territory_quote_trend(t.daily_quotes, t.hierarchy_history)
+
+
+def _sum_where(condition: Column, amount: str) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0)).cast(_D2)
+
+
+def year_end_outlook(t: Tables, as_of: dt.date) -> DataFrame:
+    """Auto premium expected by the year's end against the year's budget, per hierarchy level.
+
+    What last year's remaining months brought is carried forward, scaled by how
+    this year's finished months compare with the same months of last year.
+    """
+    m = as_of.replace(day=1)
+    year, last_year = dt.date(m.year, 1, 1), dt.date(m.year - 1, 1, 1)
+    premium = t.premium_monthly.where((F.col("ref_month") >= F.lit(last_year)) & (F.col("ref_month") < F.lit(m))
+                                      & (norm_key("line_name") == AUTO)).select(
+        "broker_id", F.col("ref_month").alias("month"), F.col("premium_total").alias("premium"), F.lit(0).cast(_D2).alias("budget"))
+    budget = t.budget_monthly.where(F.col("budget_month").between(F.lit(year), F.lit(dt.date(m.year, 12, 1)))
+                                    & (norm_key("unit_name") == AUTO)).select(
+        "broker_id", F.col("budget_month").alias("month"), F.lit(None).cast(_D2).alias("premium"),
+        F.coalesce("budget_amount", F.lit(0)).cast(_D2).alias("budget"))
+    month = F.col("month")
+    brokers = premium.unionByName(budget).groupBy("broker_id").agg(
+        F.sum("budget").cast(_D2).alias("budget_year"), _sum_where(month >= F.lit(year), "premium").alias("premium_done"),
+        _sum_where(month < F.lit(add_months(m, -12)), "premium").alias("done_last_year"),
+        _sum_where(month.between(F.lit(add_months(m, -12)), F.lit(add_months(year, -1))), "premium").alias("rest_last_year"))
+    levels = brokers.join(broker_hierarchy(t, m).select("broker_id", "advisor_code", "branch_code", "territory_code"),
+                          "broker_id", "left").withColumn("e", F.explode(hierarchy_levels()))
+    sums = levels.groupBy(F.col("e.level").alias("level"), F.col("e.code").alias("level_code")).agg(
+        *[F.sum(c).cast(_D2).alias(c) for c in ("budget_year", "premium_done", "done_last_year", "rest_last_year")])
+    done, before, rest = F.col("premium_done"), F.col("done_last_year"), F.col("rest_last_year")
+    outlook = F.when(before > 0, round_ratio(done * (before + rest), before, 2, in_scale=4)).otherwise(done + rest).cast(_D2)
+    return sums.withColumn("outlook", outlook).withColumn("outlook_pct", safe_ratio("outlook", "budget_year", 1, 100))
+
+
+def year_end_outlook_job(spark: SparkSession, base_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    return year_end_outlook(Tables(spark, base_dir), as_of)
+
+
+def cross_product_review(t: Tables, as_of: dt.date) -> DataFrame:
+    """Auto and life premium against budget per broker group, from January to ``as_of``'s month."""
+    m = as_of.replace(day=1)
+    year = F.lit(m.replace(month=1))
+    groups = (t.hierarchy_history.where(F.col("snapshot_month") <= F.lit(m)).groupBy("broker_id", "snapshot_month")
+              .agg(F.min("tax_root").alias("tax_root")).groupBy("broker_id")
+              .agg(F.max(F.struct("snapshot_month", "tax_root"))["tax_root"].alias("tax_root")))
+    sides = {"auto_premium": (t.premium_monthly, "ref_month", "premium_total", "line_name"),
+             "auto_budget": (t.budget_monthly, "budget_month", "budget_amount", "unit_name"),
+             "life_premium": (t.life_portfolio, "ref_month", "premium_total", None),
+             "life_budget": (t.life_portfolio, "ref_month", "budget_amount", None)}
+    parts = []
+    for name, (rows, month, amount, line) in sides.items():
+        rows = rows.where(F.col(month).between(year, F.lit(m)))
+        key = "tax_root"
+        if line:
+            rows, key = rows.where(norm_key(line) == AUTO), "broker_id"
+        summed = rows.groupBy(key).agg(F.coalesce(F.sum(amount), F.lit(0)).cast(_D2).alias(name))
+        parts.append((summed.join(groups, "broker_id", "left") if line else summed).select("tax_root", name))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part, allowMissingColumns=True)
+    both = union.groupBy("tax_root").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(_D2).alias(c) for c in sides])
+    both = both.withColumns({f"{p}_attainment_pct": safe_ratio(f"{p}_premium", f"{p}_budget", 1, 100) for p in ("auto", "life")})
+    auto, life = F.col("auto_attainment_pct") >= 100, F.col("life_attainment_pct") >= 100
+    return both.select("tax_root", "auto_premium", "auto_budget", "auto_attainment_pct", "life_premium", "life_budget",
+                       "life_attainment_pct", F.when(auto & life, "both").when(auto, "auto").when(life, "life")
+                       .otherwise("none").alias("on_target"))
+
+
+def cross_product_review_job(spark: SparkSession, base_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    return cross_product_review(Tables(spark, base_dir), as_of)

@@ -4,6 +4,7 @@ import pytest
 
 from brokerlens import defaults
 from brokerlens.functions.calendar import holiday_frame
+from brokerlens.functions.exprs import PT_BR_MONTHS
 from brokerlens.plans import alerts as al
 from brokerlens.sources.tables import Tables
 from tests.oracle import assert_same, duck
@@ -16,6 +17,39 @@ def con(sf_mid):
     return duck(sf_mid)
 
 
+def _summary_by_hand(inputs, now):
+    """The measures of all listed groups added up per tax root."""
+    found = [{(r["tax_root"], r["advisor_code"]): r for r in measure.collect()} for measure in (
+        al.comparable_day_average(inputs.history, now), al.peak_quote_month(inputs.history),
+        al.previous_month_quotes(inputs.history, now))]
+    out = {}
+    for z in al.zero_quote_groups(inputs.history, now).collect():
+        average, peak, previous = (f.get((z["tax_root"], z["advisor_code"])) for f in found)
+        row = out.setdefault(z["tax_root"], {
+            "tax_root": z["tax_root"], "broker_id": 0, "broker_name": "", "advisor_code": "", "quotes_current": 0, "avg_quotes": 0,
+            "peak_month": dt.date.min, "peak_quotes": 0, "prev_month_label": "0", "prev_quotes": 0})
+        for name in ("broker_id", "broker_name", "advisor_code"):
+            row[name] = max(row[name], z[name])
+        row["avg_quotes"] += average["adjusted_avg"] if average else 0
+        row["peak_month"] = max(row["peak_month"], peak["peak_month"])
+        row["peak_quotes"] += peak["peak_quotes"] or 0
+        if previous:
+            row["prev_month_label"] = max(row["prev_month_label"], previous["month_label"])
+            row["prev_quotes"] += previous["quotes_prev"] or 0
+    return out
+
+
+def _digest_by_hand(user, summary, now):
+    own = sorted((r["avg_quotes"], r["tax_root"], r) for r in summary if r["advisor_code"] == user["tax_id"] and user["active"] == 1)
+    before, lines = PT_BR_MONTHS[(now.month - 2) % 12], []
+    for _, _, r in own[:5]:
+        name = r["broker_name"]
+        name = name[:17] + "..." if len(name.rstrip(" ")) > 20 else name
+        lines.append(f"{name} | Pico de Cotações: {PT_BR_MONTHS[r['peak_month'].month - 1]} - {r['peak_quotes']}"
+                     f" | Qtd de Cotações mês anterior: {before} - {r['prev_quotes']}\\\\n")
+    return "Destacamos 5 corretores: \n\\\\n" + "\n".join(lines) if lines else ""
+
+
 @pytest.mark.parametrize("now", [NOW, dt.datetime(2025, 3, 19, 9, 0)])
 def test_measures_match_reference_sql(spark, sf_mid, con, now):
     inputs = al.AlertInputs(Tables(spark, sf_mid), now).persist()
@@ -26,13 +60,15 @@ def test_measures_match_reference_sql(spark, sf_mid, con, now):
         (al.previous_month_quotes(h, now), al.PREVIOUS_MONTH_QUOTES_SQL),
         (al.peak_quote_month(h), al.PEAK_QUOTE_MONTH_SQL),
         (al.comparable_day_average(h, now), al.COMPARABLE_DAY_AVERAGE_SQL),
-        (inputs.summary(), al.INACTIVITY_SUMMARY_SQL),
         (al.recipient_profile(inputs.users), al.RECIPIENT_PROFILE_SQL),
-        (al.advisor_digest(inputs.users, inputs.summary(), now), al.ADVISOR_DIGEST_SQL),
         (al.portfolio_coverage(inputs.users, h, inputs.eligible, now), al.PORTFOLIO_COVERAGE_SQL),
     ]
     for df, sql in cases:
         assert_same(df, con, al.reference_sql(sql, now))
+    summary = _summary_by_hand(inputs, now)
+    assert {r["tax_root"]: r.asDict() for r in inputs.summary().collect()} == summary
+    assert {r["user_id"]: r["digest"] for r in al.advisor_digest(inputs.users, inputs.summary(), now).collect()} == {
+        u["user_id"]: _digest_by_hand(u, summary.values(), now) for u in inputs.users.where("phone IS NOT NULL").collect()}
     if now.month == 3:
         assert al.zero_quote_groups(h, now).count() > 0
         assert al.advisor_digest(inputs.users, inputs.summary(), now).where("digest <> ''").count() > 0

@@ -143,3 +143,62 @@ def test_territory_picks_differ_where_a_row_lacks_its_territory(spark):
                                   "snapshot_month date, broker_id bigint, advisor_code string, branch_code bigint, territory_code bigint")
     assert {tuple(r)[1:] for r in hierarchy.territory_picks(frame).collect()} == {
         (1, 12, None, True), (2, 9, 10, True), (3, None, None, False)}
+
+
+def _auto(rows, name):
+    return [r for r in rows if r[name] is not None and r[name].strip(" ").upper() == "AUTOMOVEL"]
+
+
+def _percent(part, whole):
+    return (Decimal(part) / whole * 100).quantize(Decimal("0.1"), ROUND_HALF_UP) if whole else 0
+
+
+@pytest.mark.parametrize("as_of", [defaults.AS_OF, dt.date(2025, 1, 20)])
+def test_outlook_matches_brute_force(t, as_of):
+    m = as_of.replace(day=1)
+    levels = {r["broker_id"]: r for r in attainment.broker_hierarchy(t, m).collect()}
+    sums = defaultdict(lambda: [0, 0, 0, 0])
+
+    def add(broker, place, amount):
+        row = levels.get(broker)
+        for level in ("advisor", "branch", "territory"):
+            code = row and row[f"{level}_code"]
+            sums[level, None if code is None else str(code)][place] += amount
+        sums["all", None][place] += amount
+
+    for r in _auto(t.premium_monthly.collect(), "line_name"):
+        if dt.date(m.year - 1, 1, 1) <= r["ref_month"] < m:
+            add(r["broker_id"], 1 if r["ref_month"].year == m.year else 2 if r["ref_month"].month < m.month else 3, r["premium_total"])
+    for r in _auto(t.budget_monthly.collect(), "unit_name"):
+        if r["budget_month"].year == m.year:
+            add(r["broker_id"], 0, r["budget_amount"] or 0)
+    got = {(r["level"], r["level_code"]): tuple(r)[2:] for r in reviews.year_end_outlook(t, as_of).collect()}
+    want = {}
+    for key, (budget, done, before, rest) in sums.items():
+        outlook = done + (Decimal(rest) * done / before if before > 0 else rest)
+        outlook = Decimal(outlook).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        want[key] = (budget, done, before, rest, outlook, _percent(outlook, budget))
+    assert got == want
+
+
+def test_products_side_by_side_match_brute_force(t):
+    m, newest = defaults.AS_OF.replace(day=1), {}
+    for r in t.hierarchy_history.collect():
+        if r["snapshot_month"] <= m:
+            last = newest.get(r["broker_id"])
+            if last is None or (last[0], r["tax_root"]) < (r["snapshot_month"], last[1]):
+                newest[r["broker_id"]] = (r["snapshot_month"], r["tax_root"])
+    sums = defaultdict(lambda: [0, 0, 0, 0])
+    for place, rows, month, amount in ((0, _auto(t.premium_monthly.collect(), "line_name"), "ref_month", "premium_total"),
+                                       (1, _auto(t.budget_monthly.collect(), "unit_name"), "budget_month", "budget_amount"),
+                                       (2, t.life_portfolio.collect(), "ref_month", "premium_total"),
+                                       (3, t.life_portfolio.collect(), "ref_month", "budget_amount")):
+        for r in rows:
+            if m.replace(month=1) <= r[month] <= m:
+                group = r["tax_root"] if place > 1 else newest.get(r["broker_id"], (None, None))[1]
+                sums[group][place] += r[amount] or 0
+    want = {}
+    for group, (a, b, c, d) in sums.items():
+        auto, life = _percent(a, b), _percent(c, d)
+        want[group] = (a, b, auto, c, d, life, {(1, 1): "both", (1, 0): "auto", (0, 1): "life"}.get((auto >= 100, life >= 100), "none"))
+    assert {r["tax_root"]: tuple(r)[1:] for r in reviews.cross_product_review(t, defaults.AS_OF).collect()} == want
