@@ -38,6 +38,13 @@ NO_SECTOR = " "
 #: A month is tested on quotes up to this day, and only after so many months of history.
 TEST_DAY = 15
 TEST_HISTORY = 12
+#: A group is silent if it has no quotes for so many days; its habit is judged by so many days before.
+SILENCE = 14
+LOOK_BACK = 90
+#: A kind of group leans on its pause as if it held so many more groups of average silence.
+SHRINK = 10
+#: Last day that the silence forecast knows where a run names no other.
+SILENCE_AS_OF = dt.date(2025, 5, 31)
 
 
 def _month_index(c: str | F.Column) -> F.Column:
@@ -214,3 +221,52 @@ def premium_projection_backtest(premium_monthly: DataFrame, daily_quotes: DataFr
 def premium_projection_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return premium_projection_backtest(t.premium_monthly, t.daily_quotes)
+
+
+def _activity(days: DataFrame, cuts: list[dt.date]) -> DataFrame:
+    """For each group and cut its quoting as seen that evening, and whether the next two weeks stayed silent.
+
+    ``days`` has a row per group and quoting day, so a group's list is as long
+    as the calendar at most.  Groups that were silent for the whole look-back
+    are left out.
+    """
+    dates, cut = F.col("dates"), F.col("cut")
+    seen = F.filter(dates, lambda d: (d <= cut) & (d > F.date_sub(cut, LOOK_BACK)))
+    groups = days.groupBy("tax_root").agg(F.collect_list("quote_date").alias("dates"))
+    return groups.select("tax_root", "dates", F.explode(F.array(*[F.lit(c) for c in cuts])).alias("cut")).select(
+        "tax_root", "cut", F.size(seen).alias("active_days"), F.array_max(seen).alias("last_quote_date"),
+        (~F.exists(dates, lambda d: (d > cut) & (d <= F.date_add(cut, SILENCE)))).cast("double").alias("silent")
+    ).where("active_days > 0").withColumns({
+        "gap": F.floor(F.log2(F.datediff("cut", "last_quote_date") + 1.0)),
+        "habit": F.floor(F.log2(F.col("active_days").cast("double")))})
+
+
+def quote_silence_forecast(daily_quotes: DataFrame, as_of: dt.date = SILENCE_AS_OF, cuts: int = 12) -> DataFrame:
+    """Chance of each broker group to go without quotes for the next two weeks.
+
+    Groups are alike if they quoted about as often in the last 90 days and
+    paused for about as long.  The chance is the share of alike groups that
+    fell silent after earlier cuts, two weeks apart; kinds seen seldom lean on
+    all groups with that pause.  Only rows loaded up to ``as_of`` count.
+    """
+    known = daily_quotes.where((F.col("loaded_at") < F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz"))
+                               & (F.col("effort_quotes") > 0) & (F.col("quote_date") <= F.lit(as_of)))
+    days = known.select("tax_root", "quote_date").distinct()
+    past = _activity(days, [as_of - dt.timedelta(days=SILENCE * i) for i in range(1, cuts + 1)])
+    kinds = past.groupBy("gap", "habit").agg(F.sum("silent").alias("silent"), F.count("*").alias("n"))
+    # A few dozen kinds at any number of groups.
+    pauses = Window.partitionBy("gap")
+    everyone = Window.partitionBy()
+    overall = (F.sum("silent").over(everyone) + 1) / (F.sum("n").over(everyone) + 2)
+    kinds = kinds.withColumn("pause", (F.sum("silent").over(pauses) + SHRINK * overall) / (F.sum("n").over(pauses) + SHRINK))
+    kinds = kinds.withColumn("risk", (F.col("silent") + SHRINK * F.col("pause")) / (F.col("n") + SHRINK)).withColumn("all", overall)
+    by_pause = kinds.groupBy("gap").agg(F.max("pause").alias("pause"))
+    now = _activity(days, [as_of])
+    risk = F.coalesce("risk", "pause", kinds.agg(F.max("all")).scalar(), F.lit(0.5))
+    return (now.join(F.broadcast(kinds.select("gap", "habit", "risk")), ["gap", "habit"], "left")
+            .join(F.broadcast(by_pause), "gap", "left")
+            .select("tax_root", "active_days", "last_quote_date", risk.alias("silence_risk")))
+
+
+def quote_silence_forecast_job(spark: SparkSession, base_dir: str, as_of: dt.date = SILENCE_AS_OF) -> DataFrame:
+    return quote_silence_forecast(Tables(spark, base_dir).daily_quotes, as_of)

@@ -95,3 +95,26 @@ def test_target_attachment_repeats_on_every_line(spark, sf_mid):
     assert joined.count() > 0 and joined.where(F.col("quotes_target") != F.col("qt")).count() == 0
     others = mart.where(~F.col("sector_name").isin("CAMINHAO", "INDIVIDUAIS") | F.col("sector_name").isNull())
     assert others.where((F.col("quotes_target") != 0) | (F.col("ticket") != 0)).count() == 0
+
+
+def test_silence_forecast_ranks_groups_and_knows_nothing_later(spark, sf_mid):
+    quotes, as_of = Tables(spark, sf_mid).daily_quotes, md.SILENCE_AS_OF
+    got = {r["tax_root"]: r for r in md.quote_silence_forecast(quotes, as_of).collect()}
+    rows = quotes.where("effort_quotes > 0").select("tax_root", "quote_date", "loaded_at").collect()
+    known, after = {}, set()
+    for r in rows:
+        age = (as_of - r["quote_date"]).days
+        if r["loaded_at"].date() <= as_of and 0 <= age < 90:
+            known.setdefault(r["tax_root"], set()).add(r["quote_date"])
+        if -14 <= age < 0:
+            after.add(r["tax_root"])
+    assert {k: (r["active_days"], r["last_quote_date"]) for k, r in got.items()} == {
+        k: (len(days), max(days)) for k, days in known.items()}
+    silent, quoting = ([r["silence_risk"] for k, r in got.items() if (k in after) == again] for again in (False, True))
+    pairs = [(a > b) + (a == b) / 2 for a in silent for b in quoting]
+    assert sum(pairs) >= 0.7 * len(pairs) > 0
+    share = len(silent) / len(got)
+    error = sum((1 - x) ** 2 for x in silent) + sum(x * x for x in quoting)
+    assert error <= 0.9 * len(got) * share * (1 - share)
+    later = quotes.withColumn("loaded_at", F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz"))  # a made-up late delivery
+    assert {r["tax_root"]: r for r in md.quote_silence_forecast(quotes.union(later), as_of).collect()} == got
