@@ -32,13 +32,14 @@ from brokerlens.llm.native_text import read
 from brokerlens.paths import new_run_dir, work_root
 
 #: Bytes of text whose words are encoded together.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 #: Bytes of distinct words given to the tokenizers at once.
 PART_BYTES = 256 << 10
 #: Stands before each part, so that no word is the first of its text; its tokens are dropped.
 LEAD = b" a"
 #: First bytes of characters beyond ASCII that may be white space.
-MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+MAYBE_SPACE = np.zeros(256, bool)
+MAYBE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 DOCS = ("array<struct<doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string>>")
 BLOCK_SCHEMA = (f"block bigint, docs {DOCS}, words binary, word_ends binary, links binary, link_ends binary, "
@@ -136,7 +137,7 @@ class Aligner:
         raw = np.frombuffer(text, np.uint8)
         second = raw[np.minimum(ends[:-1] + 1, ends[1:] - 1)]
         # Words that begin or end with more white space would run into their neighbours; they are encoded alone.
-        joins = (second > 32) & ~np.isin(second, MAYBE_SPACE) & (raw[ends[1:] - 1] > 32)
+        joins = (second > 32) & ~MAYBE_SPACE[second] & (raw[ends[1:] - 1] > 32)
         order = np.argsort(~joins, kind="stable")
         text, ends = _joined(words.take(pa.array(order)))
         known, found = np.ones(len(words), bool), []
@@ -171,9 +172,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     text, offsets = _joined(texts)
     data = np.frombuffer(text, np.uint8)
     begins = np.zeros(len(data), bool)
-    before, at, after = data[:-2], data[1:-1], data[2:]
-    begins[1:-1] = (((at == 32) | (at == 10)) & (before > 32) & (after > 32)
-                    & ((before < 128) | ~np.isin(after, MAYBE_SPACE)))
+    at = np.flatnonzero((data == 32) | (data == 10))
+    at = at[(at > 0) & (at < len(data) - 1)]
+    before, after = data[at - 1], data[at + 1]
+    begins[at[(before > 32) & (after > 32) & ((before < 128) | ~MAYBE_SPACE[after])]] = True
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.append(np.flatnonzero(begins), len(data))
     words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
@@ -284,6 +286,7 @@ def align_blocks(docs: DataFrame, byte_bpe: bytes, pieces: bytes) -> DataFrame:
                 before = size[low - 1] if low else 0
                 high = max(low + 1, int(np.searchsorted(size, before + BLOCK_BYTES, side="right")))
                 yield align_block(aligner, block, *batch.slice(low, high - low).select(["doc_id", "text"]).columns)
+                pa.default_memory_pool().release_unused()  # workers live on, and would keep the most that a block ever took
                 block, low = block + 1, high
 
     path = new_run_dir(spark, "token-alignment")
