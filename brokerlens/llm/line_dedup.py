@@ -75,34 +75,39 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     id that holds it.  Shorter lines always stay.  A null or empty text is
     one empty line.  Rows that share a doc_id count as one document; rows
     without a doc_id neither count nor lose lines.  An empty table gives an
-    empty result.  Columns of the input that bear the names of the new ones
+    empty result.  The time for a text grows with its lines, however often
+    they repeat.  Columns of the input that bear the names of the new ones
     are replaced.
     """
     spark = docs.sparkSession
     work = new_run_dir(spark, "line-runs")
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    hashed = F.array_distinct(F.filter(F.transform(lines, lambda x: line_hash(x, min_chars)), F.isnotnull))
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     (cuts,) = known.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()
     batch = F.lit(0)
     for cut in cuts or []:
         batch = batch + (F.col("doc_id") <= cut).cast("int")
-    (known.select("doc_id", F.explode(hashed).alias("line")).withColumn("batch", batch)
-     .write.partitionBy("batch").parquet(f"{work}/lines"))
-    stored = spark.read.schema("doc_id bigint, line struct<a:bigint,b:int>, batch int").parquet(f"{work}/lines")
+    # Different texts may share an id, so a line's place belongs to the id and the text.
+    (known.select("doc_id", F.hash("text").alias("version"),
+                  F.posexplode(F.transform(lines, lambda x: line_hash(x, min_chars))).alias("place", "line"))
+     .where("line IS NOT NULL").withColumn("batch", batch).write.partitionBy("batch").parquet(f"{work}/lines"))
+    stored = spark.read.schema("doc_id bigint, version int, place int, line struct<a:bigint,b:int>, batch int").parquet(
+        f"{work}/lines")
     runs = LineRuns(spark, f"{work}/runs", min_docs, fanout)
     for i in range(len(cuts or []) + 1):
         runs.add(stored.where(F.col("batch") == i).select("doc_id", "line").distinct())
     dropped = (stored.join(runs.settled(), "line").where(F.col("doc_id") < F.col("keeper"))
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_drop")))
-    keeps = F.when(F.col("_drop").isNull(), lines).otherwise(F.filter(
-        lines, lambda x: ~F.coalesce(F.array_contains(F.col("_drop"), line_hash(x, min_chars)), F.lit(False))))
-    return (docs.join(dropped, F.col("doc_id").cast("bigint") == F.col("_id"), "left")
-            .withColumn("_kept", keeps)
-            .withColumns({"n_lines": F.size(lines).cast("bigint"),
-                          "n_dropped": (F.size(lines) - F.size("_kept")).cast("bigint"),
+               .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+               .agg(F.collect_set("place").alias("_drop")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
+    return (docs.join(dropped, (F.col("doc_id").cast("bigint") == F.col("_id")) & (F.hash("text") == F.col("_version")), "left")
+            .withColumn("_lines", lines)
+            .withColumn("_kept", F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(
+                F.transform(left, lambda i: F.get("_lines", i))))
+            .withColumns({"n_lines": F.size("_lines").cast("bigint"),
+                          "n_dropped": (F.size("_lines") - F.size("_kept")).cast("bigint"),
                           "kept_text": F.array_join("_kept", "\n")})
-            .drop("_id", "_drop", "_kept"))
+            .drop("_id", "_version", "_drop", "_lines", "_kept"))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
