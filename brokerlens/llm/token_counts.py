@@ -9,6 +9,7 @@ in the tokenizer, so the counts are the tokenizer's own.
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -23,8 +24,9 @@ from brokerlens.llm.native_text import read
 SPACE = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Word counts that a Python worker remembers before it starts afresh.
+#: Word counts that a Python worker remembers before it starts afresh, and the longest word among them.
 REMEMBERED = 1 << 20
+REMEMBERED_CHARS = 32
 
 
 def load_pieces(model_file: str) -> tuple[tuple[str, float], ...]:
@@ -48,22 +50,25 @@ def counter(pieces: tuple[tuple[str, float], ...]) -> Callable[[str], int]:
     automaton.make_automaton()
     single = {piece for piece, _ in pieces if len(piece) == 1}
     unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
+    longest = max(len(piece) for piece, _ in pieces)
     newline_is_known = any("\n" in piece for piece, _ in pieces)
     known: dict[str, int] = {"": 0}
 
     def count_word(word: str) -> int:
-        ends: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in automaton.iter(word):
-            ends[end].append(match)
-        best, count = [0.0], [0]
+        # Only as many characters back as the longest piece has are ever looked at.
+        best, count = deque([0.0], longest), deque([0], longest)
+        matches = automaton.iter(word)
+        match = next(matches, None)
         for end, char in enumerate(word):
             top, pieces_to = None, 0
-            for length, score in ends[end]:  # the longest first
-                total = best[end + 1 - length] + score
+            while match and match[0] == end:  # the longest first
+                length, score = match[1]
+                total = best[-length] + score
                 if top is None or total > top:
-                    top, pieces_to = total, count[end + 1 - length] + 1
-            if char not in single and (top is None or best[end] + unknown > top):
-                top, pieces_to = best[end] + unknown, count[end] + len(char.encode("utf-8", "surrogatepass"))
+                    top, pieces_to = total, count[-length] + 1
+                match = next(matches, None)
+            if char not in single and (top is None or best[-1] + unknown > top):
+                top, pieces_to = best[-1] + unknown, count[-1] + len(char.encode("utf-8", "surrogatepass"))
             best.append(top)
             count.append(pieces_to)
         return count[-1]
@@ -80,7 +85,9 @@ def counter(pieces: tuple[tuple[str, float], ...]) -> Callable[[str], int]:
             parts, total = text.replace(" ", "\n" + SPACE).split("\n"), text.count("\n")
         for part in parts:
             n = known.get(part)
-            if n is None:
+            if n is None and len(part) > REMEMBERED_CHARS:
+                n = count_word(part)
+            elif n is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
                     known[""] = 0
@@ -95,7 +102,8 @@ def with_token_counts(docs: DataFrame, pieces: tuple[tuple[str, float], ...]) ->
     """``docs`` with ``n_tokens``; a column of that name is replaced.
 
     Null and empty texts have no tokens.  Repeated rows get equal counts; an
-    empty table stays empty.
+    empty table stays empty.  A very long word takes no more memory than its
+    characters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)  # a vocabulary, not data
 
