@@ -4,8 +4,9 @@ A text is scanned as it is; then every stretch that looks like URL escapes,
 Unicode escapes, base64 or compressed data is decoded into a further layer,
 which is scanned and searched for encodings in turn, until nothing new comes
 up.  Escapes are decoded within their line, base64 also over the lines that it
-is wrapped to, together with a key word that stands before it.  A layer that the same stretch gave before is skipped, so encodings that
-lead back to themselves end.  Each character of a layer knows the stretch of the original
+is wrapped to, together with a key word that stands before it.  A layer that
+the same stretch gave before is skipped, so encodings that lead back to
+themselves end.  Each character of a layer knows the stretch of the original
 text that it comes from, and findings are reported there.
 """
 
@@ -18,6 +19,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +43,9 @@ _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+
 _BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,layer:int>>"
 
-#: A character of a layer comes from text[start:end].
-Layer = tuple[str, list[int] | None, list[int] | None]
+#: A layer's text, and for each of its characters the stretch text[start:end] that it comes from.  Neither bound ever
+#: falls from one character to the next.
+Layer = tuple[str, np.ndarray, np.ndarray]
 
 
 def matches(text: str) -> Iterator[tuple[int, int, int]]:
@@ -75,13 +78,13 @@ def _readable(data: bytes) -> str | None:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    bare = text.replace("\n", "").replace("\t", "").replace("\r", "")
+    return text if text and bare.isprintable() else None
 
 
 def _from(layer: Layer, start: int, end: int) -> tuple[int, int]:
     """The stretch of the original text behind a stretch of the layer."""
-    _, starts, ends = layer
-    return (start, end) if starts is None else (min(starts[start:end]), max(ends[start:end]))
+    return int(layer[1][start]), int(layer[2][end - 1])
 
 
 def _replaced(layer: Layer, start: int, end: int, part: re.Pattern, decode) -> Layer | None:
@@ -92,18 +95,14 @@ def _replaced(layer: Layer, start: int, end: int, part: re.Pattern, decode) -> L
         if new is None:
             continue
         out += [text[at:m.start()], new]
-        starts += layer[1][at:m.start()] if layer[1] else range(at, m.start())
-        ends += layer[2][at:m.start()] if layer[2] else range(at + 1, m.start() + 1)
         a, b = _from(layer, m.start(), m.end())
-        starts += [a] * len(new)
-        ends += [b] * len(new)
+        starts += [layer[1][at:m.start()], np.full(len(new), a)]
+        ends += [layer[2][at:m.start()], np.full(len(new), b)]
         at = m.end()
     if at == start:
         return None
-    out.append(text[at:end])
-    starts += layer[1][at:end] if layer[1] else range(at, end)
-    ends += layer[2][at:end] if layer[2] else range(at + 1, end + 1)
-    return "".join(out), starts, ends
+    return ("".join([*out, text[at:end]]), np.concatenate([*starts, layer[1][at:end]]),
+            np.concatenate([*ends, layer[2][at:end]]))
 
 
 def _pairs(m: re.Match) -> str | None:
@@ -162,38 +161,37 @@ def _decoded(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     single = (([m.span()], *found) for m in _BASE64.finditer(text) if (found := _unpacked(m[0], max_bytes)))
     keys: dict[int, int] | None = None
     for parts, data, plain in chain(_wrapped(text, max_bytes) if "\n" in text else (), single):
-        # Three bytes come from four characters; compressed data only from the whole stretch.
-        at = [i for a, b in parts for i in range(a, b)]
+        at = np.concatenate([np.arange(a, b) for a, b in parts])
         code = "".join(text[a:b] for a, b in parts).rstrip("=").replace("-", "+").replace("_", "/")
-        a, b = _from(layer, at[0], at[-1] + 1)
-        starts, ends, byte = [], [], 0
-        exact = len(data) <= len(code) * 3 // 4 and data[:3] == base64.b64decode(code[:4])[:3]
-        for c in plain:
-            size = len(c.encode())
-            if exact:
-                a, b = _from(layer, at[byte // 3 * 4], at[min(len(at) - 1, (byte + size - 1) // 3 * 4 + 3)] + 1)
-            starts.append(a)
-            ends.append(b)
-            byte += size
+        if len(data) <= len(code) * 3 // 4 and data[:3] == base64.b64decode(code[:4])[:3]:
+            # Three bytes come from four characters.
+            char = np.frombuffer(plain.encode("utf-32-le"), np.uint32)
+            last = np.cumsum(1 + (char > 0x7F) + (char > 0x7FF) + (char > 0xFFFF)) - 1
+            first = np.concatenate(([0], last[:-1] + 1))
+            starts = layer[1][at[first // 3 * 4]]
+            ends = layer[2][at[np.minimum(len(at) - 1, last // 3 * 4 + 3)]]
+        else:  # Compressed data comes from the whole stretch; one value stands for all characters.
+            starts, ends = (np.broadcast_to(np.int64(x), len(plain)) for x in _from(layer, at[0], at[-1] + 1))
         yield plain, starts, ends
         if keys is None:
             keys = {m.end(): m.start() for m in _KEY_BEFORE.finditer(text)}
-        if (key := keys.get(at[0])) is not None:
-            places = [_from(layer, i, i + 1) for i in range(key, at[0])]
-            yield text[key:at[0]] + plain, [a for a, _ in places] + starts, [b for _, b in places] + ends
+        if (key := keys.get(int(at[0]))) is not None:
+            yield (text[key:at[0]] + plain, np.concatenate((layer[1][key:at[0]], starts)),
+                   np.concatenate((layer[2][key:at[0]], ends)))
 
 
 def scan(text: str, max_bytes: int = 1 << 26) -> list[tuple[int, int, int, int]]:
     """(start, rank of the kind, end, layer) of all secrets; layer 0 is the text itself."""
     found = {(*m, 0) for m in matches(text)}
     taken = {m[:3] for m in found}
-    work: list[tuple[Layer, int]] = [((text, None, None), 0)]
+    places = np.arange(len(text) + 1)
+    work: list[tuple[Layer, int]] = [((text, places[:-1], places[1:]), 0)]
     seen = {(text, 0, len(text))}
     while work:
         layer, depth = work.pop()
         for new in _decoded(layer, max_bytes):
             # Equal layers at two places are two findings, so the place belongs to the key.
-            key = (new[0], new[1][0], new[2][-1])
+            key = (new[0], *_from(new, 0, len(new[0])))
             if key in seen:
                 continue
             seen.add(key)
@@ -212,7 +210,8 @@ def find_secrets(docs: DataFrame, max_bytes: int = 1 << 26) -> DataFrame:
     Positions are code points of the original text, ends exclusive, and
     ``layer`` is the number of encodings round the secret.  A compressed
     stretch that would grow beyond ``max_bytes`` is left closed, which keeps
-    decompression bombs out; that is the only limit.  Null and empty texts
+    decompression bombs out; that is the only limit.  A very long text is read
+    whole, with 16 bytes beside each of its characters.  Null and empty texts
     hold no secrets; repeated rows get equal results; an empty table stays
     empty.
     """
