@@ -18,6 +18,8 @@ _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[48:58] = _IN_WORD[65:91] = _IN_WORD[97:123] = _IN_WORD[128:] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: Bytes hashed at once.
+_PIECE = 1 << 20
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -25,7 +27,7 @@ def _power(base: int, n: int) -> np.ndarray:
     """The first n powers of an odd number modulo 2^64."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, 1 << 21), base, dtype=np.uint64)
+        steps = np.full(max(n, _PIECE + 1), base, dtype=np.uint64)
         steps[0] = 1
         known = _powers[base] = np.multiply.accumulate(steps)
     return known[:n]
@@ -78,9 +80,15 @@ def _hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLD[data].astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=total[1:])
-    hashes = (total[end] - total[begin]) * _power(_INVERSE, len(data) + 1)[begin]
+    hashes, low = np.empty(len(begin), dtype=np.uint64), 0
+    while low < len(begin):  # a long text in pieces that end between words
+        high = max(low + 1, int(np.searchsorted(end, begin[low] + _PIECE, side="right")))
+        first, last = begin[low:high] - begin[low], end[low:high] - begin[low]
+        piece = _FOLD[data[begin[low]:end[high - 1]]].astype(np.uint64) + np.uint64(1)
+        total = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(piece * _power(_BASE, len(piece)), out=total[1:])
+        hashes[low:high] = (total[last] - total[first]) * _power(_INVERSE, len(piece) + 1)[first]
+        low = high
     return mix(hashes), np.searchsorted(begin, bounds)
 
 

@@ -8,22 +8,23 @@ within ``RADIUS`` bits must agree up to two bits in one block at least, so it
 returns every such pair.  Each candidate is then verified on its five-word
 shingles, weighted by their rarity among the items.  A window that can't reach
 the required similarity, because too few of its shingles occur in any item,
-needs no fingerprint.
+needs no fingerprint.  Items under five words are looked up as phrases.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations, islice
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlens.llm.arrow_text import words
+from brokerlens.llm.arrow_text import Words, words
 from brokerlens.llm.native_text import read
+from brokerlens.paths import new_run_dir, work_root
 
 SHINGLE = 5
 RADIUS = 23
@@ -43,7 +44,11 @@ def _fingerprint(sums: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """A block of benchmark items: shingles with weights, and fingerprints by size and eight-bit block."""
+    """A block of benchmark items: shingles with weights, and fingerprints by size and eight-bit block.
+
+    ``phrases`` holds the items under five words: their number of words, its
+    hash and their id.
+    """
 
     ids: list[int | None]
     shingles: list[np.ndarray]
@@ -57,32 +62,30 @@ class ItemIndex:
     firsts: np.ndarray
     keys: np.ndarray
     items: np.ndarray
+    phrases: list[tuple[int, int, int | None]]
 
     @classmethod
-    def build(cls, rows: list[tuple[int | None, str]]) -> ItemIndex | None:
-        ids, shingles = [], []
-        for block in words(pa.array([text for _, text in rows], pa.string())):
-            found, bounds = block.shingles(SHINGLE)
-            for i in range(len(bounds) - 1):
-                if bounds[i + 1] > bounds[i]:
-                    ids.append(rows[block.first_row + i][0])
-                    shingles.append(found[bounds[i]:bounds[i + 1]])
-        if not ids:
-            return None
-        known, df = np.unique(np.concatenate([np.unique(s) for s in shingles]), return_counts=True)
-        weights = np.log1p(len(ids) / df)
-        prints = np.concatenate([_fingerprint((_signs(s) * weights[np.searchsorted(known, s), None]).sum(0)[None])
-                                 for s in shingles])
-        sizes = np.unique([len(s) for s in shingles])
+    def build(cls, rows: list[Row], n_items: int) -> ItemIndex:
+        """Index rows of ``weighted_items``, of which there are ``n_items`` in all."""
+        long = [r for r in rows if r["n_words"] >= SHINGLE]
+        phrases = [(r["n_words"], r["shingles"][0] % (1 << 64), r["item_id"]) for r in rows if r["n_words"] < SHINGLE]
+        ids = [r["item_id"] for r in long]
+        shingles = [np.array(r["shingles"], np.int64).view(np.uint64) for r in long]
+        both = np.concatenate([np.zeros(0, np.uint64), *shingles])
+        known, first = np.unique(both, return_index=True)
+        df = np.concatenate([np.zeros(0), *(np.array(r["n_items"], np.float64) for r in long)])[first]
+        weights = np.log1p(n_items / df)
+        prints = np.concatenate([np.zeros((0, 8), np.uint8), *(
+            _fingerprint((_signs(s) * weights[np.searchsorted(known, s), None]).sum(0)[None]) for s in shingles)])
+        sizes = np.unique([len(s) for s in shingles]).astype(np.int64)
         size = np.searchsorted(sizes, [len(s) for s in shingles])
         near = prints[:, :, None] ^ _FLIPS
         keys = ((size[:, None, None] * 8 + np.arange(8)[None, :, None]) * 256 + near).reshape(-1)
         order = np.argsort(keys, kind="stable")
         items = np.repeat(np.arange(len(ids)), 8 * len(_FLIPS))
-        places = np.searchsorted(known, np.concatenate(shingles))
         firsts = np.cumsum([0, *map(len, shingles[:-1])])
-        return cls(ids, shingles, known, weights, float(np.log1p(len(ids))), prints, sizes, size, places, firsts,
-                   keys[order], items[order])
+        return cls(ids, shingles, known, weights, float(np.log1p(n_items)), prints, sizes, size,
+                   np.searchsorted(known, both), firsts, keys[order], items[order], phrases)
 
     def candidates(self, size: int, prints: np.ndarray) -> np.ndarray:
         """Pairs (window, item) of the size with that place in ``sizes`` whose fingerprints lie within the radius, nearest first."""
@@ -97,12 +100,16 @@ class ItemIndex:
         return pairs[np.argsort(apart, kind="stable")][:np.count_nonzero(apart <= RADIUS)]
 
     def similarity(self, window: np.ndarray, item: int) -> float:
-        """Weight of the shared shingles, repeats counted, against the mean weight of both."""
+        """Weight of the shared shingles, repeats counted, against the mean weight of both.
+
+        Shingles that the item lacks weigh as much as the rarest, so the other
+        items of the block make no difference.
+        """
         own = self.shingles[item]
         both, inverse = np.unique(np.concatenate((window, own)), return_inverse=True)
         a = np.bincount(inverse[:len(window)], minlength=len(both))
         b = np.bincount(inverse[len(window):], minlength=len(both))
-        w = self.weigh(both)[0]
+        w = np.where(b > 0, self.weigh(both)[0], self.rare)
         return float(2 * (np.minimum(a, b) * w).sum() / ((a + b) * w).sum())
 
     def weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +155,27 @@ class ItemIndex:
                  "similarity": min(1.0, score)} for i, (score, at) in sorted(best.items())]
 
 
-def _scanner(index: ItemIndex, min_similarity: float):
+def _scanner(index: ItemIndex, min_similarity: float, min_phrase: int):
+    by_size: dict[int, dict[int, list[int | None]]] = {}
+    for size, phrase, item in index.phrases:
+        by_size.setdefault(size, {}).setdefault(phrase, []).append(item)
+    phrases = {size: (np.array(sorted(found), np.uint64), found) for size, found in by_size.items()}
+
+    def add_phrases(block: Words, found: list[list[dict]]) -> None:
+        """The first place of each short item in each row."""
+        n_words = np.diff(block.bounds)
+        for size, (hashes, items) in phrases.items():
+            runs, bounds = block.shingles(size)
+            at = np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, runs), len(hashes) - 1)] == runs)
+            row = np.searchsorted(bounds, at, side="right") - 1
+            whole = n_words[row] == size
+            right = whole | ((n_words[row] > size) & (size >= min_phrase))
+            _, first = np.unique(np.stack((row[right].astype(np.uint64), runs[at[right]])), axis=1, return_index=True)
+            for i in first:
+                r, place = int(row[right][i]), int(at[right][i])
+                found[r] += [{"item_id": item, "start_word": place - int(bounds[r]), "n_words": size, "similarity": 1.0}
+                             for item in items[int(runs[place])]]
+
     @F.arrow_udf(_LEAKS)
     def scan(texts: pa.Array) -> pa.Array:
         # Most shingles fail this table of low bits, which is cheaper than the search.
@@ -156,36 +183,93 @@ def _scanner(index: ItemIndex, min_similarity: float):
         low[index.known & np.uint64(len(low) - 1)] = True
         out: list[list[dict]] = []
         for block in words(texts):
-            shingles, bounds = block.shingles(SHINGLE)
-            maybe = np.flatnonzero(low[shingles & np.uint64(len(low) - 1)])
-            maybe = maybe[index.weigh(shingles[maybe])[1]]
-            found: list[list[dict]] = [[] for _ in range(len(bounds) - 1)]
-            for row in np.unique(np.searchsorted(bounds, maybe, side="right") - 1):
-                found[row] = index.scan(shingles[bounds[row]:bounds[row + 1]], min_similarity)
+            found: list[list[dict]] = [[] for _ in range(len(block.bounds) - 1)]
+            if index.ids:
+                shingles, bounds = block.shingles(SHINGLE)
+                maybe = np.flatnonzero(low[shingles & np.uint64(len(low) - 1)])
+                maybe = maybe[index.weigh(shingles[maybe])[1]]
+                for row in np.unique(np.searchsorted(bounds, maybe, side="right") - 1):
+                    found[row] = index.scan(shingles[bounds[row]:bounds[row + 1]], min_similarity)
+            add_phrases(block, found)
             out += found
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int64()),
                                                  ("n_words", pa.int64()), ("similarity", pa.float64())])))
     return scan
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8,
-               items_at_once: int = 20_000) -> DataFrame:
+def _item_shingles(texts: pa.Array) -> pa.Array:
+    """Number of words and five-word shingles; a shorter text has one hash of all its words."""
+    n_words, lists = [], []
+    for block in words(texts):
+        count = np.diff(block.bounds)
+        by_size = {k: block.shingles(k) for k in {SHINGLE, *(int(n) for n in count if 0 < n < SHINGLE)}}
+        for row, n in enumerate(count):
+            found, bounds = by_size[min(int(n), SHINGLE) or SHINGLE]
+            n_words.append(int(n))
+            lists.append(found[bounds[row]:bounds[row + 1]].view(np.int64))
+    return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(lists, pa.list_(pa.int64()))],
+                                      ["n_words", "shingles"])
+
+
+def weighted_items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, n_words, shingles, n_items) of each distinct item with words.
+
+    ``n_items`` tells for each shingle how many items of the whole benchmark
+    hold it.
+    """
+    work_root(benchmark.sparkSession)
+    shingles = F.arrow_udf(_item_shingles, "struct<n_words:bigint,shingles:array<bigint>>")
+    items = (benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").distinct()
+             .select("item_id", shingles("text").alias("s")).where("s.n_words > 0")
+             .select(F.monotonically_increasing_id().alias("row"), "item_id", "s.*").checkpoint())
+    held = items.select("row", "item_id", "n_words", F.posexplode("shingles").alias("place", "shingle"))
+    counts = held.groupBy("shingle").agg(F.count_distinct("row").alias("n"))
+    listed = F.array_sort(F.collect_list(F.struct("place", "shingle", "n"))).alias("s")
+    return (held.join(counts, "shingle").groupBy("row", "item_id", "n_words").agg(listed)
+            .select("item_id", "n_words", F.col("s.shingle").alias("shingles"), F.col("s.n").alias("n_items")))
+
+
+def _blocks(items: DataFrame, max_items: int, max_shingles: int) -> Iterator[list[Row]]:
+    """Rows of the items, as many at once as the bounds allow."""
+    block, size = [], 0
+    for row in items.toLocalIterator():
+        if block and (len(block) == max_items or size + len(row["shingles"]) > max_shingles):
+            yield block
+            block, size = [], 0
+        block.append(row)
+        size += len(row["shingles"])
+    if block:
+        yield block
+
+
+def mark_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, items_at_once: int = 20_000,
+               shingles_at_once: int = 2_000_000, min_phrase: int = 3) -> DataFrame:
     """``docs`` with the array column ``leaks``: item, first word, words and similarity of each passage found.
 
     Each item is reported once per document, at its best place.  Items
-    without words match nothing, and items under five words only documents
-    that consist of them.  Null and empty texts hold no passage; repeated rows
-    get equal results; empty tables are allowed on either side.  The index of
-    ``items_at_once`` items goes to every task, so a larger benchmark is
-    worked through in blocks.  A column named ``leaks`` is replaced.
+    without words match nothing.  Items under five words must stand word for
+    word; those under ``min_phrase`` words must be the whole document, since
+    any text may hold them by chance.  Null and empty texts hold no passage;
+    repeated rows get equal results; empty tables are allowed on either side.
+    Very long texts are read whole.  A column named ``leaks`` is replaced.
+
+    A benchmark beyond ``items_at_once`` items or ``shingles_at_once``
+    shingles is worked through in blocks.  Only one block's index is in
+    memory at a time: before the next one the documents are written out with
+    what was found.  Shingle weights are counted over the whole benchmark.
     """
-    items = ((r["item_id"], r["text"]) for r in benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text")
-             .where("text IS NOT NULL").distinct().toLocalIterator())
-    found = []
-    while rows := list(islice(items, items_at_once)):
-        if index := ItemIndex.build(rows):
-            found.append(_scanner(index, min_similarity)(F.col("text")))
-    return docs.withColumn("leaks", reduce(F.concat, found) if found else F.array().cast(_LEAKS))
+    spark = docs.sparkSession
+    items = weighted_items(benchmark).checkpoint()
+    n_items, marked = items.count(), None
+    for block in _blocks(items, items_at_once, shingles_at_once):
+        found = _scanner(ItemIndex.build(block, n_items), min_similarity, min_phrase)("text")
+        if marked is None:
+            marked = docs.withColumn("leaks", found)
+        else:
+            path = new_run_dir(spark, "benchmark-leaks")
+            marked.write.parquet(f"{path}/marked")
+            marked = spark.read.parquet(f"{path}/marked").withColumn("leaks", F.concat("leaks", found))
+    return docs.withColumn("leaks", F.array().cast(_LEAKS)) if marked is None else marked
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
