@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from brokerlens.llm import licenses, mixing, private_data, quality_rules, secret_scan, sharding, token_counts
+from brokerlens.llm import (license_texts, licenses, mixing, private_data, quality_rules, secret_scan, sharding,
+                            token_counts)
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -135,6 +136,36 @@ def test_official_license_headers_are_known(spark):
         ["gpl-3"], ["gpl-2"], ["lgpl"], ["cc-by-sa"], ["cc-by"], ["bsd"], []]
 
 
+def test_whole_license_texts_are_told_apart(spark):
+    """Also with words missing, words added, and a text before and after."""
+    whole = {"mit": license_texts.MIT, "isc": license_texts.ISC, "bsd-2": license_texts.BSD_2, "bsd-3": license_texts.BSD_3,
+             "zlib": license_texts.ZLIB, "unlicense": license_texts.UNLICENSE, "apache-2": license_texts.APACHE_2_HEADER}
+    texts, want = [], []
+    for label, text in whole.items():
+        words = text.split()
+        missing, added = words[:-6] + words[-3:], [*words[:-5], "some", "more", *words[-5:]]
+        texts += [text, f"Made by us. {' '.join(missing)} And more.", " ".join(added), " ".join(words[:len(words) // 3])]
+        family = {"bsd"} if label.startswith("bsd") else set()
+        want += [{label} | family] * 3 + [None]
+    rows = licenses.find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    got = [set(r["license"]["labels"]) for r in rows]
+    assert [(g, w) for g, w in zip(got, want, strict=True) if w is not None and g != w] == []
+
+
+def test_exact_phrases_match_brute_force(spark):
+    rng = random.Random(13)
+    pool = "under the mit license apache version 2 cc by nc".split()
+    texts = [rng.choice([" ", ", ", "\n"]).join(rng.choices([*pool, "under the mit license", "CC-BY-NC"], k=30)) for _ in range(80)]
+    phrases = {p.label: p.text.split() for p in licenses.EXACT}
+    want = []
+    for text in texts:
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        at = sorted((i, label) for label, p in phrases.items() for i in range(len(w)) if w[i:i + len(p)] == p)
+        want.append((len(w), len(at), at[0][0] if at else None, at[-1][0] if at else None, sorted({x for _, x in at})))
+    rows = licenses.find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r["license"][c] for c in ("n_words", "n_base", "first_word", "last_word", "base_labels")) for r in rows] == want
+
+
 def test_license_places_and_labels(spark):
     texts = ["Under the MIT License. Under the mit license!", "Apache License, Version 2.0", "CC BY-NC",
              "licensed under the GNU General Public License, version 3", "the license of mit", "under the mit"]
